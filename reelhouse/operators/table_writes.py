@@ -75,6 +75,11 @@ class TableSpec:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
+    @property
+    def ddl(self) -> str:
+        """The Spark schema of the stored table, e.g. ``id bigint, code string``."""
+        return ", ".join(f"{c.name} {_SPARK_TYPES[c.kind]}" for c in self.columns)
+
 
 # The stored table: id INTEGER PRIMARY KEY, code CHAR(3), label VARCHAR(10), score REAL.
 STORED_ROWS_SPEC = TableSpec(
@@ -174,8 +179,7 @@ def insert_unique(
     ``quarantine`` as ``(order, values, reason)``.  Returns the counts of
     requests, accepted and rejected rows (accepted + rejected == requests).
     """
-    schema = ", ".join(f"{c.name} {_SPARK_TYPES[c.kind]}" for c in spec.columns)
-    stored = spark.read.schema(schema).parquet(table_path)
+    stored = spark.read.schema(spec.ddl).parquet(table_path)
     checked = validate_requests(batch, spec, values, keep=(order,))
     accepted, rejected = split_unique(stored, checked, spec, order)
     accepted.select(order, *spec.names).write.mode("errorifexists").parquet(f"{staging}/accepted")
