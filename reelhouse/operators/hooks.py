@@ -5,8 +5,8 @@ output rows; it is applied with ``mapInPandas``, so records travel to Python in
 Arrow batches rather than one at a time.
 
 ``group_reduce`` folds all values of one key into zero or one row with a
-Python reducer, via ``groupBy(key).applyInPandas``.  A grouped reducer sees a
-whole group in one task, so for keys that may be hot, pass a ``combiner``: an
+Python reducer.  A reducer sees a whole group in one task, so for keys that
+may be hot, pass a ``combiner``: an
 associative function that folds a partial list of values into one value of the
 same type.  The combiner first runs inside every input partition (as a Hadoop
 combiner would), so each key reaches the reducer with at most one value per
@@ -68,16 +68,42 @@ def group_reduce(
     value: str = "value",
     combiner: Callable[[object, list], object] | None = None,
 ) -> DataFrame:
-    """Fold each key's values with ``reducer(key, values) -> row or None``."""
+    """Fold each key's values with ``reducer(key, values) -> row or None``.
+
+    Pairs are shuffled by key and sorted within each partition, so a key's
+    values arrive contiguously; one Python stream per partition folds them
+    group after group, carrying a group that spans two Arrow batches over to
+    the next batch.  A group is held in memory only while it is reduced.
+    """
     out_schema = _schema(schema, pairs)
     names = out_schema.names
     source = pairs.select(key, value)
     if combiner is not None:
         source = source.mapInPandas(_combine_partition(key, value, combiner), source.schema)
+    grouped = source.repartition(F.col(key)).sortWithinPartitions(key)
 
-    def reduce_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        k = pdf[key].iloc[0]
-        row = reducer(k, list(pdf[value]))
-        return pd.DataFrame.from_records([tuple(row)] if row is not None else [], columns=names)
+    def reduce_groups(pdf: pd.DataFrame) -> list[tuple]:
+        rows = []
+        for k, vals in pdf.groupby(key, sort=False, dropna=False)[value]:
+            row = reducer(None if pd.isna(k) else k, list(vals))
+            if row is not None:
+                rows.append(tuple(row))
+        return rows
 
-    return source.groupBy(F.col(key)).applyInPandas(reduce_group, out_schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[key].iloc[-1]
+            tail = pdf[key].isna() if pd.isna(last) else pdf[key] == last
+            carry = pdf[tail]
+            done = pdf[~tail]
+            if not done.empty:
+                yield pd.DataFrame.from_records(reduce_groups(done), columns=names)
+        if carry is not None and not carry.empty:
+            yield pd.DataFrame.from_records(reduce_groups(carry), columns=names)
+
+    return grouped.mapInPandas(run, out_schema)
