@@ -86,3 +86,31 @@ def test_genre_codes_counted_once_per_movie(spark):
     movie = spark.createDataFrame([("1", "AAN", 100), ("2", "", 50), ("3", None, 70), ("4", "a", None)],
                                   "id string, genre string, runtime int")
     assert sorted(rows_of(C.genre_letter_counts(movie))) == [("A", 1, 100.0), ("N", 1, 100.0), ("a", 1, None)]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_frequent_pairs_match_self_join(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    assert_same_bag(rows_of(G.frequent_costar_pairs_job(spark, folder)), duck_rows(folder, G.FREQUENT_COSTAR_PAIRS_SQL))
+
+
+@pytest.mark.parametrize("k", [1, 2, 3, 4])
+def test_frequent_pairs_brute_force_with_a_hot_movie(spark, k):
+    import itertools
+    import random
+
+    rng = random.Random(k)
+    credits = {(f"a{rng.randrange(30)}", f"m{rng.randrange(12)}") for _ in range(150)}
+    credits |= {(f"a{i}", "hot") for i in range(30)}
+    credits |= {("a1", "m1"), ("a1", "m1")}
+    actor = spark.createDataFrame(sorted(credits) + [("a1", "m1"), ("a2", "gone")], "actor_id string, movie_id string")
+    movie = spark.createDataFrame([(f"m{i}",) for i in range(12)] + [("hot",)], "id string")
+    by_actor = {}
+    for a, m in credits:
+        by_actor.setdefault(a, set()).add(m)
+    want = []
+    for a, b in itertools.combinations(sorted(by_actor), 2):
+        n = len(by_actor[a] & by_actor[b])
+        if n >= k:
+            want.append((a, b, n))
+    assert_same_bag(rows_of(G.frequent_costar_pairs(actor, movie, k)), want)
