@@ -16,7 +16,7 @@ and spelled out here as JVM-side expressions (no Python per line):
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AS_OF_YEAR = 2024
@@ -24,10 +24,21 @@ AS_OF_YEAR = 2024
 
 def comma_fields(text: Column) -> Column:
     """Split on ``,`` and drop trailing empty fields (a line of commas has no field)."""
-    stripped = F.regexp_replace(text, r",+\z", "")
+    stripped = F.rtrim(text, F.lit(","))
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
 
 
+def with_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    After a plain projection, the optimizer pushes a later filter below it and
+    substitutes the expression into every reference, so a split line would be
+    split again for each check.  A one-element ``explode`` is a generator,
+    which filters are not pushed through, so the array is built once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def at_count(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit("@"), F.lit("")))
 

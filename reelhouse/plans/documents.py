@@ -26,19 +26,19 @@ from reelhouse.sources.documents import (
     parse_movie_documents,
     parse_people_documents,
 )
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_table, read_text_table
 
 
 def _movies(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_movie_documents(read_table(spark, folder, "movie_json"))
+    return parse_movie_documents(read_text_table(spark, folder, "movie_json"))
 
 
 def _people(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_people_documents(read_table(spark, folder, "people_json"))
+    return parse_people_documents(read_text_table(spark, folder, "people_json"))
 
 
 def _awards(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_award_documents(read_table(spark, folder, "award_json"))
+    return parse_award_documents(read_text_table(spark, folder, "award_json"))
 
 
 # ---------------------------------------------------------------------------
@@ -46,7 +46,7 @@ def _awards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parse_job(spark: SparkSession, folder: str, table: str, parser, job: str) -> DataFrame:
-    lines = read_table(spark, folder, table)
+    lines = read_text_table(spark, folder, table)
     run = new_run_folder(spark, job)
     typed = parser(lines)
     typed.write.mode("errorifexists").parquet(f"{run}/table")

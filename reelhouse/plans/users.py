@@ -36,11 +36,12 @@ from reelhouse.functions.user_fields import (
     group_reject_reason,
     groups_of,
     line_domain,
+    with_once,
 )
 from reelhouse.operators.extremes import arg_max, arg_min
 from reelhouse.operators.hooks import flat_map, group_reduce
 from reelhouse.session import new_run_folder
-from reelhouse.sources.tables import table_path
+from reelhouse.sources.tables import spread_thin_input, table_path
 from reelhouse.sources.text import folder_complete, read_kv_text, read_lines, write_kv_text
 from reelhouse.sources.user_lines import parse_user_lines
 
@@ -56,8 +57,7 @@ def domain_lines(lines: DataFrame) -> DataFrame:
 
 def age_rows(lines: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """``(domain, age)`` for every line the age analysis accepts."""
-    fields = age_fields(F.col("value"))
-    staged = lines.select("value", fields.alias("f"))
+    staged = with_once(lines.select("value"), "f", age_fields(F.col("value")))
     ok = age_reject_reason(F.col("value"), F.col("f")).isNull()
     return staged.where(ok).select(
         field_domain(F.get(F.col("f"), 4)).alias("domain"),
@@ -67,13 +67,15 @@ def age_rows(lines: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
 
 def group_occurrences(lines: DataFrame) -> DataFrame:
     """One ``group_id`` row per group occurrence on an accepted line."""
-    staged = lines.select(group_fields(F.col("value")).alias("f"))
-    return staged.where(group_reject_reason(F.col("f")).isNull()).select(F.explode(groups_of(F.col("f"))).alias("group_id"))
+    staged = with_once(lines.select("value"), "f", group_fields(F.col("value")))
+    accepted = staged.where(group_reject_reason(F.col("f")).isNull())
+    fields = accepted.select(F.posexplode("f").alias("pos", "group_id"))
+    return fields.where((F.col("pos") >= 4) & ~F.col("group_id").contains("@")).select("group_id")
 
 
 def groups_per_line(lines: DataFrame) -> DataFrame:
     """``(user_id, num_groups)`` per accepted line; lines are not merged by user id."""
-    staged = lines.select(group_fields(F.col("value")).alias("f"))
+    staged = with_once(lines.select("value"), "f", group_fields(F.col("value")))
     return staged.where(group_reject_reason(F.col("f")).isNull()).select(
         F.get(F.col("f"), 0).alias("user_id"), F.size(groups_of(F.col("f"))).alias("num_groups")
     )
@@ -140,15 +142,16 @@ def median_age_by_domain_approx(lines: DataFrame, accuracy: int = 1000, as_of_ye
 def line_rejects(lines: DataFrame) -> DataFrame:
     """``(value, analysis, reason)`` for every line an analysis skips."""
     v = F.col("value")
-    staged = lines.select("value", age_fields(v).alias("af"), group_fields(v).alias("gf"))
+    staged = with_once(with_once(lines.select("value"), "af", age_fields(v)), "gf", group_fields(v))
     reasons = F.array(
         F.struct(F.lit("domain").alias("analysis"), domain_reject_reason(v).alias("reason")),
         F.struct(F.lit("age").alias("analysis"), age_reject_reason(v, F.col("af")).alias("reason")),
         F.struct(F.lit("groups").alias("analysis"), group_reject_reason(F.col("gf")).alias("reason")),
     )
     return (
-        staged.select("value", F.explode(F.filter(reasons, lambda r: r["reason"].isNotNull())).alias("r"))
+        staged.select("value", F.explode(reasons).alias("r"))
         .select("value", F.col("r.analysis").alias("analysis"), F.col("r.reason").alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
 
 
@@ -157,7 +160,7 @@ def line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_lines(spark, table_path(folder, "user_lines"))
+    return spread_thin_input(read_lines(spark, table_path(folder, "user_lines")))
 
 
 def users_per_domain_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from reelhouse.functions.xml_render import write_xml
 from reelhouse.operators.joins import explode_id_list
 from reelhouse.session import new_run_folder
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_text_table
 from reelhouse.sources.xml import malformed, movie_elements, oscar_elements, person_elements, typed_elements
 
 
 def _nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "xml_nodes")
+    return read_text_table(spark, folder, "xml_nodes")
 
 
 def _label(text: Column, year_text: Column) -> Column:
