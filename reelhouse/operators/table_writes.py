@@ -5,8 +5,8 @@ DataFrame plans:
 
 * ``update_where`` evaluates every assignment against the old row in one
   projection; a NULL predicate changes nothing.  ``write_new_version`` writes
-  the result to a folder that must not exist yet and refuses a folder that the
-  plan itself reads, since overwriting the input mid-job loses the table.
+  the result to a folder that must not exist yet and refuses the folders the
+  plan reads, since overwriting the input mid-job loses the table.
 * ``validate_requests`` turns positional text values into typed columns with
   the keyed table's widths and a reject reason.  ``insert_unique`` keeps, per
   key, the first valid request (smallest sequence number) whose key is not
@@ -45,12 +45,17 @@ def _bare_path(path: str) -> str:
     return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", path).rstrip("/")
 
 
-def write_new_version(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
-    """Write ``df`` as Parquet to the new folder ``target`` and return it read from there."""
+def write_new_version(spark: SparkSession, df: DataFrame, target: str, sources: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``target`` and return it read from there.
+
+    ``sources`` are the locations the plan reads.  Writing into or over one of
+    them is refused, and so is a target that already exists.
+    """
     norm = _bare_path(target)
-    for f in df.inputFiles():
-        if _bare_path(f).startswith(norm + "/"):
-            raise ValueError(f"refusing to write {target}: the plan reads from it")
+    for src in sources:
+        s = _bare_path(src)
+        if norm == s or norm.startswith(s + "/") or s.startswith(norm + "/"):
+            raise ValueError(f"refusing to write {target}: the plan reads from {src}")
     df.write.mode("errorifexists").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 

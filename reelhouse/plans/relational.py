@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import ascii_ci_contains, ascii_ci_endswith
 from reelhouse.operators.table_writes import update_where, write_new_version
 from reelhouse.session import new_run_folder
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_table, table_path
 
 # ---------------------------------------------------------------------------
 # Simple selections
@@ -296,7 +296,7 @@ def update_person_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the updated person table to a new folder and return it read back from there."""
     updated = update_person(read_table(spark, folder, "person"))
     target = new_run_folder(spark, "update_person") + "/person"
-    return write_new_version(spark, updated, target)
+    return write_new_version(spark, updated, target, sources=[table_path(folder, "person")])
 
 
 UPDATE_PERSON_SQL = """

@@ -89,5 +89,7 @@ def test_update_never_overwrites_source(spark, scratch):
     changed = out.where(F.col("pob") == "P").count()
     assert changed == 2
     with pytest.raises(ValueError):
-        R.write_new_version(spark, out, src)
+        R.write_new_version(spark, out, src, sources=[src])
+    with pytest.raises(ValueError):
+        R.write_new_version(spark, out, f"file:{src}/inner", sources=[src])
     assert spark.read.parquet(src).where(F.col("pob") == "P").count() == 0
