@@ -3,27 +3,29 @@
 Requests arrive as a stream ordered roughly by ``submitted_at``; a request may
 arrive up to ``lateness`` after requests with larger sequence numbers.  The
 batch rule is that, per key, the valid request with the smallest sequence
-number wins unless the key is already stored.  To reproduce it on a stream,
-a key is decided only when no request with a smaller sequence number can still
+number wins unless the key is already stored.  To reproduce it on a stream, a
+key is decided only when no request with a smaller sequence number can still
 arrive: its best request so far was submitted at least ``lateness`` before the
 newest request seen.  When the input is exhausted, ``finish`` decides the rest.
 
-Every micro-batch (``foreachBatch``):
-
-1. validates its requests and publishes the invalid ones to the quarantine,
-   and the valid ones to a pending log;
-2. decides every key that became safe, publishing the winners to the accepted
-   log and the other requests of decided keys to the quarantine as
-   ``duplicate_key``.
-
-All outputs are published under the batch id with ``write_batch_once``, and a
-decision depends only on what earlier batches published, so a batch replayed
-after a stop publishes nothing new: no request is applied twice.  Progress
-(source offsets) is kept in the stream's checkpoint.  The table after the
-inserts is the base table plus the accepted log (``InsertStream.table_after``).
-
-Each decision step reads the pending log; a long-running stream would compact
-decided keys out of it periodically.
+State between micro-batches is a published snapshot of the *open* requests
+(valid, key not yet decided) plus the newest submission time.  Micro-batch
+``B`` (``foreachBatch``) reads snapshot ``B-1`` and its own rows, and publishes:
+
+* ``quarantine_invalid``: requests failing validation, with the reason;
+* ``quarantine_duplicates``: requests for keys already stored or accepted, and
+  the losing requests of keys decided in this batch;
+* ``accepted``: the winning request of every key decided in this batch;
+* ``open`` and ``progress``: the new snapshot.
+
+Every output is published under the batch id with ``write_batch_once`` and is
+computed only from snapshot ``B-1``, the batch's rows, the base table and
+accepted batches before ``B``, so a batch replayed after a stop recomputes the
+same outputs and publishes nothing twice: no request is applied twice.  Source
+offsets are kept in the stream's checkpoint.  Per batch the work is the open
+requests (bounded by the arrival rate times ``lateness``) plus a key lookup of
+the batch's keys in the stored keys.  The table after the inserts is the base
+table plus the accepted log (``InsertStream.table_after``).
 """
 
 from __future__ import annotations
@@ -35,18 +37,11 @@ from pyspark.sql.streaming import StreamingQuery
 from reelhouse.operators.table_writes import STORED_ROWS_SPEC, TableSpec, validate_requests
 from reelhouse.session import new_run_folder
 from reelhouse.sources.tables import TABLE_SCHEMAS, table_path
-from reelhouse.streaming.sinks import path_exists, stream_path, write_batch_once
+from reelhouse.streaming.sinks import path_exists, published_batches, stream_path, write_batch_once
 
-PENDING_SCHEMA = "seq bigint, submitted_at timestamp, id bigint, code string, label string, score double"
 REJECT_SCHEMA = "seq bigint, vals array<string>, reason string"
 
 
-def _read_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder).select(*[c.split()[0] for c in schema.split(", ")])
-
-
 class InsertStream:
     """Folders and rules of one streaming insert into a base table."""
 
@@ -57,68 +52,83 @@ class InsertStream:
         self.out = out.rstrip("/")
         self.lateness = lateness
         self.spec = spec
-
-    @property
-    def pending(self) -> str:
-        return f"{self.out}/pending"
-
-    @property
-    def accepted(self) -> str:
-        return f"{self.out}/accepted"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.out}/quarantine"
-
-    def _rejected(self) -> DataFrame:
-        logs = [_read_log(self.spark, f"{self.quarantine}_{kind}", REJECT_SCHEMA) for kind in ("invalid", "duplicates")]
-        return logs[0].unionByName(logs[1])
-
-    def _base(self) -> DataFrame:
-        return self.spark.read.schema(self.spec.ddl).parquet(self.base_table)
-
-    def _decide(self, batch_id: int, everything: bool) -> None:
+        self.open_schema = f"seq bigint, submitted_at timestamp, vals array<string>, {spec.ddl}"
+        self.accepted_schema = f"seq bigint, {spec.ddl}"
+
+    def _folder(self, name: str) -> str:
+        return f"{self.out}/{name}"
+
+    def _read(self, name: str, schema: str, batch_id: int | None = None, before: int | None = None) -> DataFrame:
+        """A published log, one batch of it, or the batches before ``before``."""
+        root = self._folder(name)
+        cols = [c.split()[0] for c in schema.split(", ")]
+        if batch_id is not None:
+            path = f"{root}/batch_id={batch_id}"
+            if not path_exists(self.spark, path):
+                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).parquet(path).select(*cols)
+        if not path_exists(self.spark, root):
+            return self.spark.createDataFrame([], schema)
+        logged = self.spark.read.schema(f"{schema}, batch_id bigint").parquet(root)
+        if before is not None:
+            logged = logged.where(F.col("batch_id") < before)
+        return logged.select(*cols)
+
+    def _stored_keys(self, before: int) -> DataFrame:
         key = self.spec.key
-        spark = self.spark
-        pending = _read_log(spark, self.pending, PENDING_SCHEMA)
-        accepted = _read_log(spark, self.accepted, f"seq bigint, {self.spec.ddl}")
-        rejected = self._rejected()
-        stored_keys = self._base().select(key).unionByName(accepted.select(key))
-        open_requests = pending.join(stored_keys, key, "left_anti")
-        firsts = open_requests.groupBy(key).agg(F.min("seq").alias("seq"))
-        candidates = open_requests.join(firsts, [key, "seq"], "left_semi")
+        base = self.spark.read.schema(self.spec.ddl).parquet(self.base_table).select(key)
+        accepted = self._read("accepted", self.accepted_schema, before=before).select(key)
+        final = self._read("final_accepted", self.accepted_schema).select(key)
+        return base.unionByName(accepted).unionByName(final)
+
+    def _previous(self, batch_id: int) -> tuple[DataFrame, object]:
+        if batch_id == 0:
+            return self.spark.createDataFrame([], self.open_schema), None
+        if not path_exists(self.spark, f"{self._folder('open')}/batch_id={batch_id - 1}"):
+            raise RuntimeError(f"open-request snapshot of batch {batch_id - 1} is missing in {self.out}")
+        progress = self._read("progress", "newest timestamp", batch_id=batch_id - 1)
+        newest = progress.select(F.max("newest")).first()[0]
+        return self._read("open", self.open_schema, batch_id=batch_id - 1), newest
+
+    def _decide(self, pool: DataFrame, newest, everything: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Split open requests into (winners, losers of decided keys, still open)."""
+        key = self.spec.key
+        firsts = pool.groupBy(key).agg(F.min("seq").alias("seq"))
+        candidates = pool.join(firsts, [key, "seq"], "left_semi")
         if not everything:
-            newest = pending.select(F.max("submitted_at")).scalar()
-            candidates = candidates.where(F.col("submitted_at") + F.expr(f"INTERVAL {self.lateness}") <= newest)
+            if newest is None:
+                candidates = candidates.limit(0)
+            else:
+                horizon = F.col("submitted_at") + F.expr(f"INTERVAL {self.lateness}")
+                candidates = candidates.where(horizon <= F.lit(newest))
         winners = candidates.select("seq", *self.spec.names)
-        write_batch_once(winners, self.accepted, batch_id)
-        decided = stored_keys.unionByName(winners.select(key))
-        now_accepted = _read_log(spark, self.accepted, f"seq bigint, {self.spec.ddl}").select("seq")
-        duplicates = (
-            pending.join(decided, key, "left_semi")
-            .join(now_accepted, "seq", "left_anti")
-            .join(rejected.select("seq"), "seq", "left_anti")
-            .select("seq")
-        )
-        self._reject(duplicates, "duplicate_key", batch_id)
-
-    def _reject(self, seqs: DataFrame, reason: str, batch_id: int) -> None:
-        requests = self._requests_log()
-        rows = requests.join(seqs, "seq", "left_semi").select("seq", "vals", F.lit(reason).alias("reason"))
-        write_batch_once(rows, f"{self.quarantine}_duplicates", batch_id)
-
-    def _requests_log(self) -> DataFrame:
-        return _read_log(self.spark, f"{self.out}/requests", "seq bigint, vals array<string>")
+        decided = winners.select(key)
+        losers = pool.join(decided, key, "left_semi").join(winners.select("seq"), "seq", "left_anti")
+        still_open = pool.join(decided, key, "left_anti")
+        return winners, losers, still_open
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """One micro-batch: validate, publish, decide safe keys."""
-        write_batch_once(batch.select("seq", "vals"), f"{self.out}/requests", batch_id)
-        checked = validate_requests(batch, self.spec, "vals", keep=("seq", "submitted_at"))
-        invalid = checked.where(F.col("reason").isNotNull()).join(batch.select("seq", "vals"), "seq")
-        write_batch_once(invalid.select("seq", "vals", "reason"), f"{self.quarantine}_invalid", batch_id)
-        valid = checked.where(F.col("reason").isNull()).select("seq", "submitted_at", *self.spec.names)
-        write_batch_once(valid, self.pending, batch_id)
-        self._decide(batch_id, everything=False)
+        """One micro-batch: validate, reject known keys, decide safe keys, publish the new snapshot."""
+        key = self.spec.key
+        batch = batch.persist()
+        prev_open, prev_newest = self._previous(batch_id)
+        checked = validate_requests(batch, self.spec, "vals", keep=("seq", "submitted_at", "vals"))
+        invalid = checked.where(F.col("reason").isNotNull()).select("seq", "vals", "reason")
+        valid = checked.where(F.col("reason").isNull()).select("seq", "submitted_at", "vals", *self.spec.names)
+        stored = self._stored_keys(before=batch_id)
+        known = valid.join(stored, key, "left_semi")
+        pool = prev_open.unionByName(valid.join(stored, key, "left_anti"))
+        batch_newest = batch.select(F.max("submitted_at")).first()[0]
+        newest = max([t for t in (prev_newest, batch_newest) if t is not None], default=None)
+        winners, losers, still_open = self._decide(pool, newest, everything=False)
+        duplicates = known.unionByName(losers).select("seq", "vals", F.lit("duplicate_key").alias("reason"))
+        write_batch_once(invalid, self._folder("quarantine_invalid"), batch_id)
+        write_batch_once(duplicates, self._folder("quarantine_duplicates"), batch_id)
+        write_batch_once(winners, self._folder("accepted"), batch_id)
+        write_batch_once(still_open, self._folder("open"), batch_id)
+        progress = self.spark.createDataFrame([(newest,)], "newest timestamp")
+        write_batch_once(progress, self._folder("progress"), batch_id)
+        batch.unpersist()
 
     def start(self, requests: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
@@ -126,17 +136,30 @@ class InsertStream:
         return writer.start()
 
     def finish(self) -> None:
-        """Decide every remaining key; call only once the input is exhausted."""
-        self._decide(-1, everything=True)
+        """Decide every key still open; call only once the input is exhausted."""
+        batches = published_batches(self.spark, self._folder("open"))
+        if not batches:
+            return
+        last = max(batches)
+        pool = self._read("open", self.open_schema, batch_id=last)
+        winners, losers, _ = self._decide(pool, None, everything=True)
+        write_batch_once(winners, self._folder("final_accepted"), last)
+        write_batch_once(losers.select("seq", "vals", F.lit("duplicate_key").alias("reason")),
+                         self._folder("final_duplicates"), last)
 
     def table_after(self) -> DataFrame:
         """The keyed table: base rows plus every accepted request."""
-        accepted = _read_log(self.spark, self.accepted, f"seq bigint, {self.spec.ddl}").select(*self.spec.names)
-        return self._base().unionByName(accepted)
+        base = self.spark.read.schema(self.spec.ddl).parquet(self.base_table)
+        accepted = self._read("accepted", self.accepted_schema).unionByName(
+            self._read("final_accepted", self.accepted_schema)
+        )
+        return base.unionByName(accepted.select(*self.spec.names))
 
     def rejects(self) -> DataFrame:
         """Every rejected request with its reason (invalid ones and duplicate keys)."""
-        return self._rejected()
+        names = ("quarantine_invalid", "quarantine_duplicates", "final_duplicates")
+        parts = [self._read(n, REJECT_SCHEMA) for n in names]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

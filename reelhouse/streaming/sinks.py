@@ -55,3 +55,16 @@ def write_batch_once(df: DataFrame, table: str, batch_id: int, fmt: str = "parqu
             return False
         raise OSError(f"could not publish {attempt} as {final}")
     return True
+
+
+def published_batches(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids published under ``table`` (its ``batch_id=<n>`` folders)."""
+    root, fs = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
