@@ -156,3 +156,42 @@ UNION ALL
 SELECT 'oscar', 'person_id', person_id, count(*) FROM oscar
 WHERE person_id IS NOT NULL AND person_id NOT IN (SELECT id FROM person) GROUP BY person_id
 """
+
+
+def director_career_span(director: DataFrame, movie: DataFrame) -> DataFrame:
+    """Distinct movies and first/last release year per credited director (unknown movies drop out)."""
+    credits = director.select("director_id", "movie_id").distinct()
+    joined = credits.join(movie.select(F.col("id").alias("movie_id"), "year"), "movie_id")
+    return joined.groupBy("director_id").agg(
+        F.count(F.lit(1)).alias("num_movies"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+
+
+def director_career_span_job(spark: SparkSession, folder: str) -> DataFrame:
+    return director_career_span(read_table(spark, folder, "director"), read_table(spark, folder, "movie"))
+
+
+DIRECTOR_CAREER_SPAN_SQL = """
+SELECT d.director_id, count(DISTINCT d.movie_id) AS num_movies, min(m.year) AS first_year, max(m.year) AS last_year
+FROM director d JOIN movie m ON d.movie_id = m.id GROUP BY d.director_id
+"""
+
+
+def award_counts_by_year(oscar: DataFrame) -> DataFrame:
+    """Award rows per award year and type, with the distinct movies and people honoured."""
+    return oscar.groupBy("year", "type").agg(
+        F.count(F.lit(1)).alias("num_awards"),
+        F.count_distinct("movie_id").alias("num_movies"),
+        F.count_distinct("person_id").alias("num_people"),
+    )
+
+
+def award_counts_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    return award_counts_by_year(read_table(spark, folder, "oscar"))
+
+
+AWARD_COUNTS_BY_YEAR_SQL = """
+SELECT year, type, count(*) AS num_awards, count(DISTINCT movie_id) AS num_movies,
+       count(DISTINCT person_id) AS num_people
+FROM oscar GROUP BY year, type
+"""

@@ -72,6 +72,8 @@ CATALOG = [
     (C.namesake_people_job, C.NAMESAKE_PEOPLE_SQL),
     (C.person_award_summary_job, C.PERSON_AWARD_SUMMARY_SQL),
     (C.orphan_credits_job, C.ORPHAN_CREDITS_SQL),
+    (C.director_career_span_job, C.DIRECTOR_CAREER_SPAN_SQL),
+    (C.award_counts_by_year_job, C.AWARD_COUNTS_BY_YEAR_SQL),
 ]
 
 
