@@ -1,8 +1,9 @@
 """Summaries and consistency reports over the relational movie database.
 
-These complement the fixed questions in ``relational``: per-actor career
-spans, genre-code counts, people sharing a name, per-person award summaries,
-and credits or awards that point at ids missing from the database.
+These complement the fixed questions in ``relational``: per-actor and
+per-director career spans, genre-code counts, people sharing a name,
+per-person award summaries, award counts per year and type, and credits or
+awards that point at ids missing from the database.
 
 Every aggregate is keyed by an id or a code and runs partial-then-final.
 Lists in the results (ids of a shared name, award types of a person) are
