@@ -58,6 +58,11 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def read_document_lines(spark, path: str) -> DataFrame:
+    """JSON Lines text files (one exported document per line) as a ``doc`` column."""
+    return spark.read.text(path).select(F.col("value").alias("doc"))
+
+
 def documents(lines: DataFrame, column: str = "doc") -> DataFrame:
     return lines.where(is_object(F.col(column)))
 

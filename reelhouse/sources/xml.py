@@ -7,6 +7,10 @@ kept (``ignoreSurroundingSpaces=false``) because titles may end with a space.
 A fragment that is not well-formed lands in the corrupt-record column and is
 quarantined instead of failing the job.
 
+Whole XML documents (the export as files) are read with ``read_xml_file``,
+which finds the same elements by tag through Spark's XML source; everything
+below accepts its rows as well as raw fragments.
+
 Text is typed afterwards: an empty ``<earnings_rank/>`` reads as ``''`` and an
 absent one as null, which gives ``has_earnings_rank`` directly; numbers and
 dates use ``try_cast`` / ``try_to_date``.  Id-list attributes become arrays of
@@ -47,8 +51,30 @@ def element_text(nodes: DataFrame) -> DataFrame:
     return nodes.select("tag", F.from_xml("fragment", ELEMENT_TEXT_SCHEMA, XML_OPTIONS).alias("x"), "fragment")
 
 
+def read_xml_file(spark, path: str, tags: tuple[str, ...] = ("movie", "person", "oscar")) -> DataFrame:
+    """Elements of XML documents at ``path`` as ``(tag, x)`` rows, found by tag at any depth.
+
+    Uses Spark's XML source with the same all-text schema and options as the
+    fragment parser, so the typed conversions and queries below accept either.
+    One XML file is read by one task, so large exports should be many files.
+    """
+    parts = []
+    for tag in tags:
+        reader = spark.read.schema(ELEMENT_TEXT_SCHEMA).option("rowTag", tag)
+        for k, v in XML_OPTIONS.items():
+            reader = reader.option(k, v)
+        df = reader.xml(path)
+        parts.append(df.select(F.lit(tag).alias("tag"), F.struct(*[F.col(c) for c in df.columns]).alias("x")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def well_formed(nodes: DataFrame) -> DataFrame:
-    return element_text(nodes).where(F.col("x._corrupt_record").isNull())
+    """Parsed elements without the malformed ones; accepts raw fragments or ``read_xml_file`` rows."""
+    parsed = nodes if "x" in nodes.columns else element_text(nodes)
+    return parsed.where(F.col("x._corrupt_record").isNull())
 
 
 def malformed(nodes: DataFrame) -> DataFrame:

@@ -101,3 +101,15 @@ def test_build_movie_documents(spark, sf001):
     for r in docs.collect():
         ids = [a.id for a in r.actors]
         assert ids == sorted(ids) and len(ids) == len(set(ids))
+
+
+def test_json_lines_file_source(spark, sf0001, scratch):
+    from reelhouse.sources.documents import read_document_lines
+
+    docs = [r[0] for r in duck_rows(sf0001, "SELECT doc FROM movie_json")]
+    path = f"{scratch}/movies.jsonl"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(docs) + "\n")
+    from_file = parse_movie_documents(read_document_lines(spark, path))
+    from_table = parse_movie_documents(spark.read.parquet(f"{sf0001}/movie_json.parquet"))
+    assert_same_bag(rows_of(from_file), rows_of(from_table))

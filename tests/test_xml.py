@@ -146,3 +146,24 @@ def test_fragments_edge_cases(spark):
     assert (m.name, m.year, m.earnings_rank, m.has_earnings_rank, m.ref_ids) == ("A & B ", 1999, None, True, ["P1", "P12", "P1"])
     assert rows["P1"].ref_ids == [] and str(rows["P1"].dob) == "2001-02-03" and rows["P1"].has_earnings_rank is None
     assert [r.fragment for r in malformed(nodes).collect()] == ['<movie id="M2"><name>C</name><year>1990</year>']
+
+
+def test_xml_file_source_matches_fragments(spark, sf0001, scratch):
+    # The file is assembled here from the fragments that parse, under one root element.
+    frags = [(t, f) for t, f in duck_rows(sf0001, "SELECT tag, fragment FROM xml_nodes")]
+    good = []
+    for t, f in frags:
+        try:
+            ET.fromstring(f)
+            good.append((t, f))
+        except ET.ParseError:
+            pass
+    path = f"{scratch}/export.xml"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("<db>\n" + "\n".join(f for _, f in good) + "\n</db>\n")
+    from reelhouse.sources.xml import read_xml_file
+
+    from_file = typed_elements(read_xml_file(spark, path))
+    nodes = spark.createDataFrame(good, "tag string, fragment string")
+    assert_same_bag(rows_of(from_file), rows_of(typed_elements(nodes)))
+    assert_same_bag(rows_of(X.prolific_actors(read_xml_file(spark, path), 3)), rows_of(X.prolific_actors(nodes, 3)))
