@@ -117,10 +117,11 @@ class InsertStream:
         valid = checked.where(F.col("reason").isNull()).select("seq", "submitted_at", "vals", *self.spec.names)
         stored = self._stored_keys(before=batch_id)
         known = valid.join(stored, key, "left_semi")
-        pool = prev_open.unionByName(valid.join(stored, key, "left_anti"))
+        pool = prev_open.unionByName(valid.join(stored, key, "left_anti")).persist()
         batch_newest = batch.select(F.max("submitted_at")).first()[0]
         newest = max([t for t in (prev_newest, batch_newest) if t is not None], default=None)
         winners, losers, still_open = self._decide(pool, newest, everything=False)
+        winners = winners.persist()
         duplicates = known.unionByName(losers).select("seq", "vals", F.lit("duplicate_key").alias("reason"))
         write_batch_once(invalid, self._folder("quarantine_invalid"), batch_id)
         write_batch_once(duplicates, self._folder("quarantine_duplicates"), batch_id)
@@ -128,7 +129,8 @@ class InsertStream:
         write_batch_once(still_open, self._folder("open"), batch_id)
         progress = self.spark.createDataFrame([(newest,)], "newest timestamp")
         write_batch_once(progress, self._folder("progress"), batch_id)
-        batch.unpersist()
+        for df in (winners, pool, batch):
+            df.unpersist()
 
     def start(self, requests: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
