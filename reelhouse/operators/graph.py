@@ -7,10 +7,12 @@ operators instead alternate between the two sides of the bipartite graph with
 grouped aggregations and joins, so the work per round is linear in the
 membership table.
 
-* ``connected_components``: min-label propagation.  Each round gives every
-  group the smallest label among its nodes, then every node the smallest label
-  among its groups.  Labels only decrease, and the loop stops when a round
-  changes nothing; the number of rounds follows the graph's diameter.
+* ``connected_components``: min-label propagation with pointer jumping.  Each
+  round gives every group the smallest label among its nodes, then every node
+  the smallest label among its groups, then the label of its label.  Labels
+  only decrease and always name a node of the same component, and the loop
+  stops when a round changes nothing.  Jumping keeps long chains from costing
+  one round per link.
 * ``bfs_hops``: breadth-first distances from one source node, expanding the
   frontier through groups not yet visited.
 
@@ -27,15 +29,29 @@ from pyspark.sql import functions as F
 from reelhouse.session import checkpoint_root
 
 
+# Graphs of small diameter settle in a few rounds without jumping; from this
+# round on, each round also jumps, so long chains need a logarithmic number.
+JUMP_FROM_ROUND = 2
+
+
 def connected_components(members: DataFrame, node: str, group: str, max_rounds: int = 10_000) -> DataFrame:
     """``(node, component)`` where component is the smallest node id in the node's component."""
     checkpoint_root(members.sparkSession)
     edges = members.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         group_label = edges.join(labels, node).groupBy(group).agg(F.min("label").alias("label"))
-        new_labels = edges.join(group_label, group).groupBy(node).agg(F.min("label").alias("label")).checkpoint()
+        hooked = edges.join(group_label, group).groupBy(node).agg(F.min("label").alias("label"))
+        if round_no >= JUMP_FROM_ROUND:
+            # Pointer jumping: a node's label is itself a node of the same
+            # component, so that node's label (from the previous, already written
+            # round) is a valid label too; taking it shortens long label chains.
+            parent = labels.select(F.col(node).alias("label"), F.col("label").alias("grand"))
+            hooked = hooked.join(parent, "label", "left").select(
+                node, F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+            )
+        new_labels = hooked.checkpoint()
         changed = (
             new_labels.alias("n")
             .join(labels.alias("o"), node)

@@ -116,3 +116,12 @@ def test_frequent_pairs_brute_force_with_a_hot_movie(spark, k):
         if n >= k:
             want.append((a, b, n))
     assert_same_bag(rows_of(G.frequent_costar_pairs(actor, movie, k)), want)
+
+
+def test_components_on_a_long_chain(spark):
+    n = 64
+    rows = [(f"a{i:03d}", f"m{i}") for i in range(n)] + [(f"a{i + 1:03d}", f"m{i}") for i in range(n - 1)]
+    actor = spark.createDataFrame(rows, "actor_id string, movie_id string")
+    movie = spark.createDataFrame([(f"m{i}",) for i in range(n)], "id string")
+    got = rows_of(G.costar_components(actor, movie))
+    assert sorted(got) == [(f"a{i:03d}", "a000") for i in range(n)]
