@@ -43,7 +43,7 @@ from reelhouse.operators.hooks import flat_map, group_reduce
 from reelhouse.session import new_run_folder
 from reelhouse.sources.tables import spread_thin_input, table_path
 from reelhouse.sources.text import folder_complete, read_kv_text, read_lines, write_kv_text
-from reelhouse.sources.user_lines import parse_user_lines
+from reelhouse.sources.user_lines import USER_TABLE_SCHEMA, parse_user_lines
 
 # ---------------------------------------------------------------------------
 # Line-level projections
@@ -229,7 +229,7 @@ def parse_user_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "parse_user_lines") + "/users"
     parsed = parse_user_lines(_lines(spark, folder))
     parsed.write.mode("errorifexists").parquet(out)
-    return spark.read.schema(parsed.schema).parquet(out)
+    return spark.read.schema(USER_TABLE_SCHEMA).parquet(out)
 
 
 def user_line_rejects_job(spark: SparkSession, folder: str) -> DataFrame:

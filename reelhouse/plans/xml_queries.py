@@ -27,7 +27,14 @@ from reelhouse.functions.xml_render import write_xml
 from reelhouse.operators.joins import explode_id_list
 from reelhouse.session import new_run_folder
 from reelhouse.sources.tables import read_text_table
-from reelhouse.sources.xml import malformed, movie_elements, oscar_elements, person_elements, typed_elements
+from reelhouse.sources.xml import (
+    XML_TABLE_SCHEMA,
+    malformed,
+    movie_elements,
+    oscar_elements,
+    person_elements,
+    typed_elements,
+)
 
 
 def _nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +71,7 @@ def xml_to_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     typed = typed_elements(nodes)
     typed.write.mode("errorifexists").partitionBy("tag").parquet(f"{run}/elements")
     malformed(nodes).write.mode("errorifexists").parquet(f"{run}/quarantine")
-    written = spark.read.parquet(f"{run}/elements")
+    written = spark.read.schema(XML_TABLE_SCHEMA).parquet(f"{run}/elements")
     return written.select(*typed.columns)
 
 
