@@ -6,7 +6,7 @@
   Spark's own null-aware plan broadcasts the subquery whatever its size, so the
   guard is computed separately as one aggregated row and the anti join itself
   stays an ordinary shuffle (or AQE-chosen broadcast) join.
-* ``id_list_semi_join`` / ``explode_id_list``: the XML export links elements
+* ``explode_id_list``: the XML export links elements
   through whitespace-separated id lists in attributes.  Matching whole tokens
   after ``explode`` turns the substring theta join into an equi join, which
   Spark can hash-partition instead of running a nested loop.
