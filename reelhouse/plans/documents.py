@@ -278,9 +278,13 @@ FROM d)
 
 _PEOPLE_DOCS = """
 WITH d AS (SELECT doc FROM people_json WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),
-p AS (SELECT json_extract_string(doc, '$._id') AS _id,
+p AS (SELECT
+  CASE WHEN json_type(doc, '$._id') = 'VARCHAR' THEN json_extract_string(doc, '$._id') END AS _id,
   CASE WHEN json_type(doc, '$.name') = 'VARCHAR' THEN json_extract_string(doc, '$.name') END AS name,
-  CASE WHEN json_type(doc, '$.dob') = 'VARCHAR' THEN try_cast(json_extract_string(doc, '$.dob') AS DATE) END AS dob,
+  CASE WHEN json_type(doc, '$.dob') = 'VARCHAR'
+        AND regexp_full_match(json_extract_string(doc, '$.dob'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN try_cast(json_extract_string(doc, '$.dob') AS DATE) END AS dob,
+  list_contains(json_keys(doc), 'dob') AS has_dob,
   CASE WHEN json_type(doc, '$.pob') = 'VARCHAR' THEN json_extract_string(doc, '$.pob') END AS pob
 FROM d)
 """
@@ -288,9 +292,16 @@ FROM d)
 _AWARD_DOCS = """
 WITH d AS (SELECT doc FROM award_json WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),
 a AS (SELECT
+  CASE WHEN json_type(doc, '$._id') = 'VARCHAR' THEN json_extract_string(doc, '$._id') END AS _id,
   CASE WHEN json_type(doc, '$.year') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(doc, '$.year') AS INTEGER) END AS year,
   CASE WHEN json_type(doc, '$.type') = 'VARCHAR' THEN json_extract_string(doc, '$.type') END AS type,
   CASE WHEN json_type(doc, '$.movie.name') = 'VARCHAR' THEN json_extract_string(doc, '$.movie.name') END AS movie_name,
+  CASE WHEN json_type(doc, '$.movie') = 'OBJECT' THEN struct_pack(
+    id := CASE WHEN json_type(doc, '$.movie.id') = 'VARCHAR' THEN json_extract_string(doc, '$.movie.id') END,
+    name := CASE WHEN json_type(doc, '$.movie.name') = 'VARCHAR' THEN json_extract_string(doc, '$.movie.name') END) END AS movie,
+  CASE WHEN json_type(doc, '$.person') = 'OBJECT' THEN struct_pack(
+    id := CASE WHEN json_type(doc, '$.person.id') = 'VARCHAR' THEN json_extract_string(doc, '$.person.id') END,
+    name := CASE WHEN json_type(doc, '$.person.name') = 'VARCHAR' THEN json_extract_string(doc, '$.person.name') END) END AS person,
   json_type(doc, '$.person') = 'OBJECT' AS has_person,
   CASE WHEN json_type(doc, '$.person.name') = 'VARCHAR' THEN json_extract_string(doc, '$.person.name') END AS person_name
 FROM d)
@@ -350,3 +361,19 @@ SELECT actor, max(year) AS last_appeared, min(year) AS first_appeared,
        coalesce(list_sort(list_distinct(list(title) FILTER (WHERE title IS NOT NULL))), []) AS movies
 FROM c GROUP BY actor HAVING count(*) >= 10 ORDER BY actor
 """
+
+PARSE_PEOPLE_DOCUMENTS_SQL = _PEOPLE_DOCS + "SELECT _id, name, dob, has_dob, pob FROM p"
+
+PARSE_AWARD_DOCUMENTS_SQL = _AWARD_DOCS + "SELECT _id, year, type, movie, person FROM a"
+
+_CREDIT_STRUCTS = """list_transform({c}, lambda x: struct_pack(
+    id := CASE WHEN json_type(x, '$.id') = 'VARCHAR' THEN json_extract_string(x, '$.id') END,
+    name := CASE WHEN json_type(x, '$.name') = 'VARCHAR' THEN json_extract_string(x, '$.name') END))"""
+
+PARSE_MOVIE_DOCUMENTS_SQL = _MOVIE_DOCS + f"""
+SELECT CASE WHEN json_type(doc, '$._id') = 'VARCHAR' THEN json_extract_string(doc, '$._id') END AS _id,
+       name, year, rating, runtime, genre, earnings_rank, has_earnings_rank,
+       {_CREDIT_STRUCTS.format(c='actors')} AS actors,
+       {_CREDIT_STRUCTS.format(c='directors')} AS directors
+FROM m
+"""

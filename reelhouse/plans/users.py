@@ -324,3 +324,40 @@ def group_reduce_user_records_job(spark: SparkSession, folder: str) -> DataFrame
     """Fold the example mapper's pairs per key with a summing reducer and combiner."""
     pairs = flat_map(_lines(spark, folder), domain_pairs, "key string, value bigint")
     return group_reduce(pairs, sum_reducer, "key string, value bigint", combiner=sum_combiner)
+
+PARSE_USER_LINES_SQL = f"""
+WITH s AS (SELECT value, {_DUCK_FIELDS.format(t="split_part(value, ';', 1)")} AS f FROM user_lines)
+SELECT value AS line, f[1] AS user_id, f[2] AS last_name, f[3] AS first_name, f[4] AS dob,
+       CASE WHEN regexp_matches(f[4], '^[0-9]{{4}}') THEN CAST(substr(f[4], 1, 4) AS INTEGER) END AS birth_year,
+       CASE WHEN contains(f[5], '@') THEN f[5] END AS email,
+       list_filter(f[5:], lambda x: NOT contains(x, '@')) AS groups,
+       CASE WHEN contains(value, ';') THEN substr(value, strpos(value, ';') + 1) END AS tail,
+       CAST(len(f) AS INTEGER) AS num_fields
+FROM s
+"""
+
+USER_LINE_REJECTS_SQL = f"""
+WITH s AS (SELECT value,
+                  {_DUCK_FIELDS.format(t='value')} AS af,
+                  {_DUCK_FIELDS.format(t="split_part(value, ';', 1)")} AS gf
+           FROM user_lines),
+r AS (
+  SELECT value, 'domain' AS analysis,
+         CASE WHEN NOT contains(value, '@') THEN 'no_email'
+              WHEN length(value) - length(replace(value, '@', '')) <> 1
+                   OR regexp_extract(value, '@([^,;]*)', 1) = '' THEN 'bad_email' END AS reason
+  FROM s
+  UNION ALL
+  SELECT value, 'age',
+         CASE WHEN NOT contains(value, '@') THEN 'no_email'
+              WHEN len(af) < 5 THEN 'too_few_fields'
+              WHEN NOT regexp_matches(af[4], '^[0-9]{{4}}') THEN 'bad_year'
+              WHEN coalesce(regexp_extract(af[5], '^[^@]*@([^@]*)', 1), '') = '' THEN 'bad_email' END
+  FROM s
+  UNION ALL
+  SELECT value, 'groups',
+         CASE WHEN len(gf) < 5 THEN 'too_few_fields'
+              WHEN len(gf) = 5 AND contains(gf[5], '@') THEN 'no_groups' END
+  FROM s)
+SELECT value, analysis, reason FROM r WHERE reason IS NOT NULL
+"""

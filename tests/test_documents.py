@@ -22,6 +22,9 @@ CASES = [
     (D.top_directors_job, D.TOP_DIRECTORS_SQL),
     (D.frequent_winners_job, D.FREQUENT_WINNERS_SQL),
     (D.prolific_actors_job, D.PROLIFIC_ACTORS_SQL),
+    (D.parse_people_documents_job, D.PARSE_PEOPLE_DOCUMENTS_SQL),
+    (D.parse_award_documents_job, D.PARSE_AWARD_DOCUMENTS_SQL),
+    (D.parse_movie_documents_job, D.PARSE_MOVIE_DOCUMENTS_SQL),
 ]
 
 
