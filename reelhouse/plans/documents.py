@@ -377,3 +377,18 @@ SELECT CASE WHEN json_type(doc, '$._id') = 'VARCHAR' THEN json_extract_string(do
        {_CREDIT_STRUCTS.format(c='directors')} AS directors
 FROM m
 """
+
+_CREDIT_LIST = """
+SELECT c.movie_id, list(struct_pack(id := c.id, name := p.name) ORDER BY c.id) AS credits
+FROM (SELECT DISTINCT movie_id, {col} AS id FROM {table}) c LEFT JOIN person p ON p.id = c.id
+GROUP BY c.movie_id
+"""
+
+BUILD_MOVIE_DOCUMENTS_SQL = f"""
+WITH a AS ({_CREDIT_LIST.format(col='actor_id', table='actor')}),
+d AS ({_CREDIT_LIST.format(col='director_id', table='director')})
+SELECT m.id, m.name, m.year, m.rating, m.runtime, m.genre, m.earnings_rank,
+       coalesce(a.credits, []::STRUCT(id VARCHAR, name VARCHAR)[]) AS actors,
+       coalesce(d.credits, []::STRUCT(id VARCHAR, name VARCHAR)[]) AS directors
+FROM movie m LEFT JOIN a ON a.movie_id = m.id LEFT JOIN d ON d.movie_id = m.id
+"""

@@ -92,18 +92,10 @@ def test_people_regex_is_case_sensitive(spark):
     assert [r.name for r in D.people_by_name(parse_people_documents(people)).collect()] == ["Joyel Ka"]
 
 
-def test_build_movie_documents(spark, sf001):
-    docs = D.build_movie_documents_job(spark, sf001)
-    sql = """
-    SELECT m.id, len(coalesce(a.n, [])) AS n_actors FROM movie m
-    LEFT JOIN (SELECT movie_id, list(DISTINCT actor_id) AS n FROM actor GROUP BY movie_id) a ON a.movie_id = m.id
-    """
-    want = duck_rows(sf001, sql)
-    got = [(r.id, len(r.actors)) for r in docs.collect()]
-    assert_same_bag(got, want)
-    for r in docs.collect():
-        ids = [a.id for a in r.actors]
-        assert ids == sorted(ids) and len(ids) == len(set(ids))
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_build_movie_documents(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    assert_same_bag(rows_of(D.build_movie_documents_job(spark, folder)), duck_rows(folder, D.BUILD_MOVIE_DOCUMENTS_SQL))
 
 
 def test_json_lines_file_source(spark, sf0001, scratch):
