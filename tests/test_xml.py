@@ -167,3 +167,15 @@ def test_xml_file_source_matches_fragments(spark, sf0001, scratch):
     nodes = spark.createDataFrame(good, "tag string, fragment string")
     assert_same_bag(rows_of(from_file), rows_of(typed_elements(nodes)))
     assert_same_bag(rows_of(X.prolific_actors(read_xml_file(spark, path), 3)), rows_of(X.prolific_actors(nodes, 3)))
+
+
+def test_render_escapes_and_repeats(spark):
+    from reelhouse.functions.xml_render import xml_element
+
+    rows = spark.createDataFrame([("A & B", ["C - 1990", "A & B - 1999"], None)], "name string, movies array<string>, pob string")
+    xml = xml_element(rows, "prolific_actor", repeated={"movies": "movie"}).collect()[0].xml
+    root = ET.fromstring(xml)
+    assert root.tag == "prolific_actor"
+    assert "A &amp; B" in xml and root.find("name").text == "A & B"
+    assert [m.text for m in root.findall("movie")] == ["C - 1990", "A & B - 1999"]
+    assert root.find("pob") is None
