@@ -1,7 +1,7 @@
 """Line-oriented text: raw user record lines in, ``key<TAB>value`` results out and back in.
 
 The chained analyses hand their first result to the second stage through a
-folder of tab-separated lines, as the original jobs did.  The second stage
+folder of tab-separated lines.  The second stage
 reads only that folder and keeps lines with exactly two tab fields, so a
 complete intermediate folder can be reused after a stop.
 """
