@@ -36,8 +36,8 @@ from reelhouse.functions.user_fields import (
     group_reject_reason,
     groups_of,
     line_domain,
-    with_once,
 )
+from reelhouse.functions.once import with_once
 from reelhouse.operators.extremes import arg_max, arg_min
 from reelhouse.operators.hooks import flat_map, group_reduce
 from reelhouse.session import new_run_folder

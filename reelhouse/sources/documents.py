@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.once import with_once
+
 CREDIT = "struct<id:string,name:string>"
 CREDITS = f"array<{CREDIT}>"
 
@@ -43,11 +45,6 @@ def is_object(doc: Column) -> Column:
     return F.json_object_keys(doc).isNotNull()
 
 
-def has_key(doc: Column, key: str) -> Column:
-    """True when the object has ``key``, even with an explicit null value."""
-    return F.array_contains(F.json_object_keys(doc), key)
-
-
 def credit_list(raw: Column) -> Column:
     """Raw JSON text of a credit list (array or single object) as ``array<struct<id,name>>``; never null."""
     return F.coalesce(F.from_json(raw, CREDITS), F.array().cast(CREDITS))
@@ -64,7 +61,9 @@ def read_document_lines(spark, path: str) -> DataFrame:
 
 
 def documents(lines: DataFrame, column: str = "doc") -> DataFrame:
-    return lines.where(is_object(F.col(column)))
+    """Lines that are JSON objects, with their top-level key list as ``_keys`` (computed once)."""
+    keyed = with_once(lines.select(column), "_keys", F.json_object_keys(F.col(column)))
+    return keyed.where(F.col("_keys").isNotNull())
 
 
 def not_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
@@ -72,23 +71,28 @@ def not_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
     return lines.where(~F.coalesce(is_object(F.col(column)), F.lit(False))).select(F.col(column).alias("doc"))
 
 
+def _parsed(lines: DataFrame, schema: str, column: str) -> DataFrame:
+    """Documents with the typed read as ``p`` and the key list as ``_keys``, each computed once."""
+    return with_once(documents(lines, column), "p", F.from_json(F.col(column), schema))
+
+
 def parse_movie_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
-    doc = F.col(column)
-    parsed = documents(lines, column).select(F.from_json(doc, _MOVIE_READ).alias("m"), has_key(doc, "earnings_rank").alias("h"))
+    parsed = _parsed(lines, _MOVIE_READ, column)
     return parsed.select(
-        "m._id", "m.name", "m.year", "m.rating", "m.runtime", "m.genre", "m.earnings_rank",
-        F.col("h").alias("has_earnings_rank"),
-        credit_list(F.col("m.actors")).alias("actors"),
-        credit_list(F.col("m.directors")).alias("directors"),
+        "p._id", "p.name", "p.year", "p.rating", "p.runtime", "p.genre", "p.earnings_rank",
+        F.array_contains("_keys", "earnings_rank").alias("has_earnings_rank"),
+        credit_list(F.col("p.actors")).alias("actors"),
+        credit_list(F.col("p.directors")).alias("directors"),
     )
 
 
 def parse_people_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
-    doc = F.col(column)
-    parsed = documents(lines, column).select(F.from_json(doc, _PEOPLE_READ).alias("p"), has_key(doc, "dob").alias("h"))
-    return parsed.select("p._id", "p.name", iso_date(F.col("p.dob")).alias("dob"), F.col("h").alias("has_dob"), "p.pob")
+    parsed = _parsed(lines, _PEOPLE_READ, column)
+    return parsed.select(
+        "p._id", "p.name", iso_date(F.col("p.dob")).alias("dob"), F.array_contains("_keys", "dob").alias("has_dob"), "p.pob"
+    )
 
 
 def parse_award_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
-    parsed = documents(lines, column).select(F.from_json(F.col(column), _AWARD_READ).alias("a"))
-    return parsed.select("a._id", "a.year", "a.type", "a.movie", "a.person")
+    parsed = _parsed(lines, _AWARD_READ, column)
+    return parsed.select("p._id", "p.year", "p.type", "p.movie", "p.person")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.user_fields import birth_year_ok, comma_fields, groups_of, with_once
+from reelhouse.functions.once import with_once
+from reelhouse.functions.user_fields import birth_year_ok, comma_fields, groups_of
 
 USER_TABLE_SCHEMA = (
     "line string, user_id string, last_name string, first_name string, dob string, birth_year int, "

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.functions.once import with_once
 from reelhouse.functions.text import whitespace_tokens
 from reelhouse.sources.documents import iso_date
 
@@ -47,8 +48,12 @@ XML_TABLE_SCHEMA = (
 
 
 def element_text(nodes: DataFrame) -> DataFrame:
-    """``tag`` plus the raw text of every attribute and child, and the corrupt-record text."""
-    return nodes.select("tag", F.from_xml("fragment", ELEMENT_TEXT_SCHEMA, XML_OPTIONS).alias("x"), "fragment")
+    """``tag`` plus the raw text of every attribute and child, and the corrupt-record text.
+
+    Each fragment is parsed once; filters and field reads use the parsed column.
+    """
+    parsed = F.from_xml("fragment", ELEMENT_TEXT_SCHEMA, XML_OPTIONS)
+    return with_once(nodes.select("tag", "fragment"), "x", parsed).select("tag", "x", "fragment")
 
 
 def read_xml_file(spark, path: str, tags: tuple[str, ...] = ("movie", "person", "oscar")) -> DataFrame:
