@@ -24,12 +24,13 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.once import with_once
 from reelhouse.functions.user_fields import (
     AS_OF_YEAR,
     age_fields,
     age_from_dob,
     age_reject_reason,
-    counts_for_domain,
+    at_count,
     domain_reject_reason,
     field_domain,
     group_fields,
@@ -37,7 +38,6 @@ from reelhouse.functions.user_fields import (
     groups_of,
     line_domain,
 )
-from reelhouse.functions.once import with_once
 from reelhouse.operators.extremes import arg_max, arg_min
 from reelhouse.operators.hooks import flat_map, group_reduce
 from reelhouse.session import new_run_folder
@@ -52,7 +52,8 @@ from reelhouse.sources.user_lines import USER_TABLE_SCHEMA, parse_user_lines
 def domain_lines(lines: DataFrame) -> DataFrame:
     """``(domain, value)`` for every line the per-domain count accepts."""
     v = F.col("value")
-    return lines.where(counts_for_domain(v)).select(line_domain(v).alias("domain"), "value")
+    staged = with_once(lines.select("value"), "domain", line_domain(v))
+    return staged.where((at_count(v) == 1) & (F.col("domain") != "")).select("domain", "value")
 
 
 def age_rows(lines: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
