@@ -157,38 +157,55 @@ def line_rejects(lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Jobs: read raw lines, write text results, return what was written
+# Jobs: read raw lines, publish exact rows and their text form, return the rows
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return spread_thin_input(read_lines(spark, table_path(folder, "user_lines")))
 
 
-def users_per_domain_job(spark: SparkSession, folder: str) -> DataFrame:
-    out = new_run_folder(spark, "users_per_domain") + "/output"
-    write_kv_text(users_per_domain(_lines(spark, folder)), "domain", "num_users", out)
-    return read_kv_text(spark, out, "domain", "num_users", "bigint")
+def publish_stage(spark: SparkSession, df: DataFrame, key: str, value: str, text_folder: str) -> DataFrame:
+    """Write a stage's result exactly (Parquet, ``<text_folder>_rows``) and as ``key<TAB>value`` text.
+
+    The Parquet copy is written first and the text is rendered from it, so the
+    stage is computed once; the text folder gets its completion marker last.
+    Returns the exact rows, which keep keys that the text form cannot carry
+    (a tab or a line break inside a key).
+    """
+    rows_folder = f"{text_folder.rstrip('/')}_rows"
+    df.write.mode("errorifexists").parquet(rows_folder)
+    rows = spark.read.schema(df.schema).parquet(rows_folder)
+    write_kv_text(rows, key, value, text_folder)
+    return rows
+
+
+def _stage_rows(spark: SparkSession, df: DataFrame, key: str, value: str, text_folder: str) -> DataFrame:
+    """The stage's rows, computing and publishing them unless ``text_folder`` is already complete."""
+    if folder_complete(spark, text_folder):
+        return spark.read.schema(df.schema).parquet(f"{text_folder.rstrip('/')}_rows")
+    return publish_stage(spark, df, key, value, text_folder)
 
 
-def avg_age_stage(spark: SparkSession, lines: DataFrame, intermediate: str) -> DataFrame:
-    """First stage of the youngest-domain chain; reuses a complete intermediate folder."""
-    if not folder_complete(spark, intermediate):
-        write_kv_text(avg_age_by_domain(lines), "domain", "avg_age", intermediate)
-    return read_kv_text(spark, intermediate, "domain", "avg_age", "double")
+def users_per_domain_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "users_per_domain") + "/output"
+    return publish_stage(spark, users_per_domain(_lines(spark, folder)), "domain", "num_users", out)
 
 
 def users_avg_age_by_domain_job(spark: SparkSession, folder: str) -> DataFrame:
     inter = new_run_folder(spark, "users_avg_age_by_domain") + "/intermediate"
-    return avg_age_stage(spark, _lines(spark, folder), inter)
+    return _stage_rows(spark, avg_age_by_domain(_lines(spark, folder)), "domain", "avg_age", inter)
 
 
 def youngest_domain_chain(spark: SparkSession, lines: DataFrame, intermediate: str, output: str,
                           ceiling: float = 120.0) -> DataFrame:
-    """Two-stage youngest domain: averages to ``intermediate``, winner to ``output``."""
-    averages = avg_age_stage(spark, lines, intermediate)
-    if not folder_complete(spark, output):
-        write_kv_text(youngest_domain(averages, ceiling), "domain", "avg_age", output)
-    return read_kv_text(spark, output, "domain", "avg_age", "double")
+    """Two stages: averages to the ``intermediate`` text folder, then the winner from that folder alone.
+
+    A complete intermediate (or output) folder from an earlier, stopped run is
+    reused as it is.
+    """
+    _stage_rows(spark, avg_age_by_domain(lines), "domain", "avg_age", intermediate)
+    averages = read_kv_text(spark, intermediate, "domain", "avg_age", "double")
+    return _stage_rows(spark, youngest_domain(averages, ceiling), "domain", "avg_age", output)
 
 
 def users_youngest_domain_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,23 +213,16 @@ def users_youngest_domain_job(spark: SparkSession, folder: str) -> DataFrame:
     return youngest_domain_chain(spark, _lines(spark, folder), f"{run}/intermediate", f"{run}/output")
 
 
-def group_count_stage(spark: SparkSession, lines: DataFrame, intermediate: str) -> DataFrame:
-    """First stage of the largest-group chain; reuses a complete intermediate folder."""
-    if not folder_complete(spark, intermediate):
-        write_kv_text(users_per_group(lines), "group_id", "num_members", intermediate)
-    return read_kv_text(spark, intermediate, "group_id", "num_members", "bigint")
-
-
 def users_per_group_job(spark: SparkSession, folder: str) -> DataFrame:
     inter = new_run_folder(spark, "users_per_group") + "/intermediate"
-    return group_count_stage(spark, _lines(spark, folder), inter)
+    return _stage_rows(spark, users_per_group(_lines(spark, folder)), "group_id", "num_members", inter)
 
 
 def largest_group_chain(spark: SparkSession, lines: DataFrame, intermediate: str, output: str) -> DataFrame:
-    counts = group_count_stage(spark, lines, intermediate)
-    if not folder_complete(spark, output):
-        write_kv_text(largest_group(counts), "group_id", "num_members", output)
-    return read_kv_text(spark, output, "group_id", "num_members", "bigint")
+    """Two stages: group counts to the ``intermediate`` text folder, then the winner from that folder alone."""
+    _stage_rows(spark, users_per_group(lines), "group_id", "num_members", intermediate)
+    counts = read_kv_text(spark, intermediate, "group_id", "num_members", "bigint")
+    return _stage_rows(spark, largest_group(counts), "group_id", "num_members", output)
 
 
 def users_largest_group_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,8 +232,7 @@ def users_largest_group_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def users_most_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "users_most_groups") + "/output"
-    write_kv_text(most_groups(_lines(spark, folder)), "user_id", "num_groups", out)
-    return read_kv_text(spark, out, "user_id", "num_groups", "int")
+    return publish_stage(spark, most_groups(_lines(spark, folder)), "user_id", "num_groups", out)
 
 
 def parse_user_lines_job(spark: SparkSession, folder: str) -> DataFrame:
