@@ -8,10 +8,10 @@ shuffle.  The global winners (youngest domain, largest group, line with most
 groups) are ``orderBy(...).limit(1)`` plans, which keep one candidate per
 partition rather than routing every candidate to one reducer.
 
-The chained analyses write their first result as ``key<TAB>value`` text to an
-intermediate folder and run the second stage from that folder alone, so a
-complete intermediate folder can be reused after a stop.  Results are returned
-read back from the folders they were written to.
+Every stage publishes its result twice: exactly, as Parquet, and rendered as
+``key<TAB>value`` text.  The chained analyses run their second stage from the
+first stage's text folder alone, so a complete intermediate folder can be
+reused after a stop; results are returned from the exact Parquet copies.
 
 The ``*_SQL`` constants state the exact results in DuckDB SQL over a
 ``user_lines`` table and serve as test oracles.
