@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.table_writes import STORED_ROWS_SPEC, TableSpec, insert_unique, validate_requests
@@ -23,11 +23,18 @@ from reelhouse.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def select_rows(table: DataFrame, column: str | None = None, value=None) -> DataFrame:
-    """All rows, or those whose ``column`` equals ``value`` (stored text compares as stored)."""
-    if column is None:
-        return table
-    return table.where(F.col(column) == F.lit(value))
+def select_rows(table: DataFrame, column: str | None = None, value=None, where: Column | None = None) -> DataFrame:
+    """All rows, those whose ``column`` equals ``value`` (stored text compares as stored), or ``where``.
+
+    A NULL column value never matches.  The predicate is a column expression,
+    so it reaches the Parquet scan as a pushed filter.
+    """
+    out = table
+    if column is not None:
+        out = out.where(F.col(column) == F.lit(value))
+    if where is not None:
+        out = out.where(where)
+    return out
 
 
 def select_and_count(spark: SparkSession, table: DataFrame, target: str, column: str | None = None,

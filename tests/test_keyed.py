@@ -23,6 +23,9 @@ def test_select_counts_rows(spark, sf001, scratch):
     assert n == rows.count() == table.where(F.col("code") == "AB ").count()
     _, n_all = K.select_and_count(spark, table, f"{scratch}/all")
     assert n_all == table.count()
+    high = K.select_rows(table, where=F.col("score") > 50)
+    assert high.count() == table.where("score > 50").count()
+    assert "GreaterThan(score,50" in high._jdf.queryExecution().executedPlan().toString()
 
 
 def test_validation_rules(spark):

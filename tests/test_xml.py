@@ -179,3 +179,24 @@ def test_render_escapes_and_repeats(spark):
     assert "A &amp; B" in xml and root.find("name").text == "A & B"
     assert [m.text for m in root.findall("movie")] == ["C - 1990", "A & B - 1999"]
     assert root.find("pob") is None
+
+
+def test_id_lists_match_whole_tokens(spark):
+    nodes = spark.createDataFrame([
+        ("movie", '<movie id="M1" actors="P12"><name>Twelve</name><year>2001</year></movie>'),
+        ("movie", '<movie id="M2" actors="P1  P3"><name>One</name><year>2002</year><runtime>90</runtime></movie>'),
+        ("movie", '<movie id="M3" actors="P3"><name>Three</name><year>2003</year></movie>'),
+        ("person", '<person id="P1" oscars="O1 O11"><name>Ann</name><pob>Rome, Valdoria</pob></person>'),
+        ("person", '<person id="P3"><name>Ann</name><pob>Oslo, Valdoria</pob></person>'),
+        ("person", '<person id="P12" oscars="O2"><name>Bob</name><pob>Kyiv, Valdoria</pob></person>'),
+        ("oscar", '<oscar id="O1"><type>BEST-ACTOR</type><year>2003</year></oscar>'),
+        ("oscar", '<oscar id="O11"><type>BEST-PICTURE</type><year>1999</year></oscar>'),
+        ("oscar", '<oscar id="O2"><year>2004</year></oscar>'),
+    ], "tag string, fragment string")
+    assert sorted(rows_of(X.filmography(nodes, "Ann"))) == [("M2", "One", 2002, 90), ("M3", "Three", 2003, None)]
+    assert rows_of(X.filmography(nodes, "Nobody")) == []
+    assert sorted(rows_of(X.winners_with_awards(nodes))) == [
+        ("Ann", "Rome, Valdoria", ["BEST-PICTURE - 1999", "BEST-ACTOR - 2003"]),
+        ("Bob", "Kyiv, Valdoria", [" - 2004"]),
+    ]
+    assert rows_of(X.prolific_actors(nodes, 2)) == [("Ann", 2002, 2003, ["One - 2002", "Three - 2003"])]
