@@ -35,6 +35,7 @@ def test_matches_sql(spark, data_root, job, sql, folder_name):
     assert_same_bag(rows_of(job(spark, folder)), duck_rows(folder, sql))
 
 
+# Made-up documents; the fourth line is deliberately truncated and the fifth is not an object.
 MOVIE_LINES = [
     '{"_id": "a", "name": "X", "year": 1990, "earnings_rank": null, "actors": {"id": "P1", "name": "Né"}}',
     '{"_id": "b", "name": "Y", "year": "1990", "runtime": 5, "actors": [{"id": "P2", "name": "M"}], "directors": []}',
@@ -56,6 +57,7 @@ def test_parse_movie_documents(spark):
 
 
 def test_parse_people_and_awards(spark):
+    # Made-up people and award documents, including an impossible date and a non-object movie.
     people = spark.createDataFrame([
         ('{"_id": "1", "name": "A", "dob": "2001-02-03", "pob": "x "}',),
         ('{"_id": "2", "name": "B", "dob": null}',),

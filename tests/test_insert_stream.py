@@ -34,6 +34,7 @@ def _requests(spark, rows, folder, name):
 def test_late_smaller_seq_wins_and_replay_adds_nothing(spark, scratch):
     base = f"{scratch}/base"
     spark.createDataFrame([(1, "a  ", "x", 1.0)], "id bigint, code string, label string, score double").write.parquet(base)
+    # Made-up requests and arrival times.
     t0 = dt.datetime(2026, 1, 1)
     src = f"{scratch}/in"
     # Request 5 for key 7 arrives a day late, after request 6 for the same key.

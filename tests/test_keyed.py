@@ -29,6 +29,7 @@ def test_select_counts_rows(spark, sf001, scratch):
 
 
 def test_validation_rules(spark):
+    # Made-up insert requests, several deliberately malformed.
     batch = spark.createDataFrame([
         (1, ["2", "a", "abcdefghijklm", "1.5"]),
         (2, ["x", "a", "b", "1"]),

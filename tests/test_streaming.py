@@ -26,6 +26,7 @@ def _write_part(spark, lines, folder, name):
 def test_restart_counts_each_line_once(spark, scratch):
     src = f"{scratch}/incoming"
     table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
+    # Made-up user records arriving in two files.
     first = ["1,A,A,1990,a@x.org,g1", "2,B,B,1990,b@x.org,g1,g2", "3,C,C,1990,c@y.org;1"]
     second = ["4,D,D,1990,d@x.org", "5,E,E,1990,e@y.org,g2", "5,E,E,1990,e@y.org,g2"]
     _write_part(spark, first, src, "part1")

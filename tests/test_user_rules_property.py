@@ -13,6 +13,7 @@ from reelhouse.plans import users as U
 from reelhouse.sources.user_lines import parse_user_lines
 from tests.conftest import rows_of
 
+# Pieces of made-up lines, including deliberately broken fields.
 PIECES = ["1", "19", "1990", "2001-02-03", "abcd", ",", ",", ",", ";", "@", "a@x.org", "X.org", "g1", "g2", "",
           " ", "ø", "mail@y.org;7", "@@", "12a"]
 line = st.lists(st.sampled_from(PIECES), max_size=14).map("".join)

@@ -135,6 +135,7 @@ def test_xml_to_tables(spark, parsed):
 
 
 def test_fragments_edge_cases(spark):
+    # Made-up fragments; the second is deliberately left unclosed.
     nodes = spark.createDataFrame([
         ("movie", '<movie id="M1" actors=" P1\n  P12 P1 "><name>A &amp; B </name><year>1999</year><earnings_rank/></movie>'),
         ("movie", '<movie id="M2"><name>C</name><year>1990</year>'),
@@ -182,6 +183,7 @@ def test_render_escapes_and_repeats(spark):
 
 
 def test_id_lists_match_whole_tokens(spark):
+    # Made-up elements: ids chosen so that P1 is a prefix of P12.
     nodes = spark.createDataFrame([
         ("movie", '<movie id="M1" actors="P12"><name>Twelve</name><year>2001</year></movie>'),
         ("movie", '<movie id="M2" actors="P1  P3"><name>One</name><year>2002</year><runtime>90</runtime></movie>'),
