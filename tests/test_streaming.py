@@ -54,3 +54,14 @@ def test_group_stream_in_several_batches(spark, scratch):
     S.start_group_counts(stream, f"{scratch}/t", f"{scratch}/c").awaitTermination()
     got = sorted(rows_of(S.read_counts(spark, f"{scratch}/t", "group_id", "num_members")))
     assert got == [("", 1), ("g1", 2), ("g2", 2)]
+
+
+def test_text_file_stream(spark, scratch):
+    src = f"{scratch}/lines"
+    os.makedirs(src)
+    # Made-up user records as a plain text file.
+    with open(f"{src}/part-0.txt", "w", encoding="utf-8") as fh:
+        fh.write("1,A,A,1990,a@x.org,g1\n2,B,B,1991,b@x.org\n3,C,C,1992,c@y.org;9\n")
+    stream = S.read_line_stream(spark, src, fmt="text")
+    S.start_domain_counts(stream, f"{scratch}/t", f"{scratch}/c").awaitTermination()
+    assert sorted(rows_of(S.read_counts(spark, f"{scratch}/t", "domain", "num_users"))) == [("x.org", 2), ("y.org", 1)]
