@@ -91,19 +91,24 @@ class InsertStream:
         return self._read("open", self.open_schema, batch_id=batch_id - 1), newest
 
     def _decide(self, pool: DataFrame, newest, everything: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Split open requests into (winners, losers of decided keys, still open)."""
+        """Split open requests into (winners, losers of decided keys, still open).
+
+        Each key's earliest request comes from one grouped ``min_by``, which
+        combines partially before the shuffle, so a key repeated across a
+        third of the requests still costs one row per task.
+        """
         key = self.spec.key
-        firsts = pool.groupBy(key).agg(F.min("seq").alias("seq"))
-        candidates = pool.join(firsts, [key, "seq"], "left_semi")
+        cols = ["seq", "submitted_at", *self.spec.names]
+        firsts = pool.groupBy(key).agg(F.min_by(F.struct(*cols), F.col("seq")).alias("w")).select("w.*")
         if not everything:
             if newest is None:
-                candidates = candidates.limit(0)
+                firsts = firsts.limit(0)
             else:
                 horizon = F.col("submitted_at") + F.expr(f"INTERVAL {self.lateness}")
-                candidates = candidates.where(horizon <= F.lit(newest))
-        winners = candidates.select("seq", *self.spec.names)
-        decided = winners.select(key)
-        losers = pool.join(decided, key, "left_semi").join(winners.select("seq"), "seq", "left_anti")
+                firsts = firsts.where(horizon <= F.lit(newest))
+        winners = firsts.select("seq", *self.spec.names)
+        decided = winners.select(key, F.col("seq").alias("_winning_seq"))
+        losers = pool.join(decided, key).where(F.col("seq") != F.col("_winning_seq")).drop("_winning_seq")
         still_open = pool.join(decided, key, "left_anti")
         return winners, losers, still_open
 
