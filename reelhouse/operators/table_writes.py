@@ -153,17 +153,16 @@ def split_unique(stored: DataFrame, checked: DataFrame, spec: TableSpec = STORED
     """Split validated requests into (accepted rows, rejected ``(order, reason)`` rows).
 
     Per key, the valid request with the smallest ``order`` wins unless the key is
-    already stored.  The winner is found with a grouped ``min``, which combines
-    partially before the shuffle, so a key repeated in a third of the batch
-    still costs one row per task; winners are then matched back by ``order``.
+    already stored.  The winning row comes from a grouped ``min_by``, which
+    combines partially before the shuffle, so a key repeated in a third of the
+    batch still costs one row per task.
     """
     key = spec.key
     valid = checked.where(F.col("reason").isNull())
-    winners = valid.groupBy(key).agg(F.min(order).alias(order))
-    fresh = winners.join(stored.select(key), key, "left_anti")
-    accepted_orders = fresh.select(order)
-    accepted = valid.join(accepted_orders, order, "left_semi")
-    duplicates = valid.join(accepted_orders, order, "left_anti").select(order, F.lit("duplicate_key").alias("reason"))
+    cols = [order, *spec.names]
+    firsts = valid.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("w")).select("w.*")
+    accepted = firsts.join(stored.select(key), key, "left_anti").select(*cols)
+    duplicates = valid.join(accepted.select(order), order, "left_anti").select(order, F.lit("duplicate_key").alias("reason"))
     invalid = checked.where(F.col("reason").isNotNull()).select(order, "reason")
     return accepted, invalid.unionByName(duplicates)
 
