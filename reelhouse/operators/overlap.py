@@ -44,25 +44,18 @@ def pairs_sharing_at_least(members: DataFrame, node: str, group: str, k: int) ->
     checkpoint_root(members.sparkSession)
     ranked = ranked.checkpoint()
 
-    prefix = ranked.select("n", "g", "rank")
+    prefix = ranked.select("n", "g", "rank", "deg")
     for _ in range(k - 1):
         last = prefix.groupBy("n").agg(F.max("rank").alias("rank"))
         prefix = prefix.join(last, ["n", "rank"], "left_anti")
-    prefix = prefix.select("n", "g")
 
-    left = prefix.select(F.col("n").alias("a"), "g")
-    right = prefix.select(F.col("n").alias("b"), "g")
-    candidates = left.join(right, "g").where(F.col("a") < F.col("b")).select("a", "b").distinct()
-
-    deg = ranked.select("n", "deg").distinct()
-    oriented = (
-        candidates.join(deg.select(F.col("n").alias("a"), F.col("deg").alias("deg_a")), "a")
-        .join(deg.select(F.col("n").alias("b"), F.col("deg").alias("deg_b")), "b")
-        .select(
-            "a", "b",
-            F.when(F.col("deg_a") <= F.col("deg_b"), F.col("a")).otherwise(F.col("b")).alias("walk"),
-            F.when(F.col("deg_a") <= F.col("deg_b"), F.col("b")).otherwise(F.col("a")).alias("probe"),
-        )
+    left = prefix.select(F.col("n").alias("a"), "g", F.col("deg").alias("deg_a"))
+    right = prefix.select(F.col("n").alias("b"), "g", F.col("deg").alias("deg_b"))
+    candidates = left.join(right, "g").where(F.col("a") < F.col("b")).select("a", "b", "deg_a", "deg_b").distinct()
+    oriented = candidates.select(
+        "a", "b",
+        F.when(F.col("deg_a") <= F.col("deg_b"), F.col("a")).otherwise(F.col("b")).alias("walk"),
+        F.when(F.col("deg_a") <= F.col("deg_b"), F.col("b")).otherwise(F.col("a")).alias("probe"),
     )
     walked = oriented.join(ranked.select(F.col("n").alias("walk"), "g"), "walk")
     shared = walked.join(ranked.select(F.col("n").alias("probe"), "g"), ["probe", "g"], "left_semi")
