@@ -3,10 +3,14 @@
     python -m reelhouse list
     python -m reelhouse run sql_frequent_winners /data/movies --show 20
     python -m reelhouse run users_per_domain /data/movies --out /data/results/domains
+    python -m reelhouse insert /data/stored_rows /data/requests --work /data/insert-runs/2026-01-05
 
 ``run`` starts a session from the environment (``spark-submit`` settings apply;
 without a master it runs locally), runs the job, and either shows the first
 rows or writes the result as Parquet to ``--out`` (which must not exist).
+``insert`` appends a Parquet batch of ``(seq, vals)`` requests to the keyed
+Parquet table (id, code CHAR(3), label VARCHAR(10), score), never overwriting
+a key; accepted rows are staged and rejects quarantined under ``--work``.
 """
 
 from __future__ import annotations
@@ -43,8 +47,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding <table>.parquet files")
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
+    ins = sub.add_parser("insert", help="append insert requests to a keyed Parquet table")
+    ins.add_argument("table", help="the keyed Parquet table to append to")
+    ins.add_argument("batch", help="Parquet requests with seq and vals columns")
+    ins.add_argument("--work", required=True, help="new folder for staged rows and the quarantine")
     args = parser.parse_args(argv)
 
+    if args.command == "insert":
+        from reelhouse.operators.table_writes import insert_unique
+
+        spark = SparkSession.builder.appName("reelhouse-insert").getOrCreate()
+        batch = spark.read.parquet(args.batch)
+        counts = insert_unique(spark, args.table, batch, f"{args.work}/staging", f"{args.work}/quarantine")
+        print(f"requests {counts['requests']}, accepted {counts['accepted']}, rejected {counts['rejected']}")
+        return 0
+
     table = jobs()
     if args.command == "list":
         for name, fn in table.items():

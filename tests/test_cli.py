@@ -17,3 +17,15 @@ def test_run_writes_result(spark, sf0001, scratch):
     out = f"{scratch}/winners"
     assert main(["run", "sql_frequent_winners", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_insert_command(spark, scratch, capsys):
+    table = f"{scratch}/table"
+    spark.createDataFrame([(1, "a  ", "x", 1.0)], "id bigint, code string, label string, score double").write.parquet(table)
+    # Made-up insert requests: one new key, one clash with the stored key.
+    spark.createDataFrame([(1, ["2", "b", "y", "2"]), (2, ["1", "c", "z", "3"])], "seq bigint, vals array<string>").write.parquet(
+        f"{scratch}/batch"
+    )
+    assert main(["insert", table, f"{scratch}/batch", "--work", f"{scratch}/work"]) == 0
+    assert "requests 2, accepted 1, rejected 1" in capsys.readouterr().out
+    assert spark.read.parquet(table).count() == 2
