@@ -38,6 +38,17 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(table.items()))
 
 
+def describe(fn: Callable) -> str:
+    """First docstring line of a job, or of the query function it runs."""
+    doc = fn.__doc__
+    if not doc:
+        module = sys.modules.get(fn.__module__)
+        inner = getattr(module, fn.__name__[: -len("_job")], None) if fn.__name__.endswith("_job") else None
+        doc = getattr(inner, "__doc__", None)
+    lines = (doc or "").strip().splitlines()
+    return lines[0] if lines else ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m reelhouse", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -65,8 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     table = jobs()
     if args.command == "list":
         for name, fn in table.items():
-            doc = (fn.__doc__ or "").strip().splitlines()
-            print(f"{name:36s} {doc[0] if doc else ''}")
+            print(f"{name:36s} {describe(fn)}")
         return 0
     if args.job not in table:
         print(f"unknown job {args.job!r}; see 'list'", file=sys.stderr)

@@ -55,14 +55,17 @@ def _parse_job(spark: SparkSession, folder: str, table: str, parser, job: str) -
 
 
 def parse_movie_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed movie documents with rank presence and credit lists; unreadable lines quarantined."""
     return _parse_job(spark, folder, "movie_json", parse_movie_documents, "parse_movie_documents")
 
 
 def parse_people_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed people documents with dates and dob presence; unreadable lines quarantined."""
     return _parse_job(spark, folder, "people_json", parse_people_documents, "parse_people_documents")
 
 
 def parse_award_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed award documents with nested movie and person; unreadable lines quarantined."""
     return _parse_job(spark, folder, "award_json", parse_award_documents, "parse_award_documents")
 
 
@@ -71,6 +74,7 @@ def parse_award_documents_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movies_by_year(movies: DataFrame, year: int = 1990) -> DataFrame:
+    """Names of movie documents whose year is the integer ``year`` (a year written as text never matches)."""
     return movies.where(F.col("year") == year).select("name")
 
 
@@ -79,6 +83,7 @@ def movies_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_by_name(people: DataFrame, regex: str = "Joy") -> DataFrame:
+    """Name and birth date of people documents whose name matches ``regex`` (case-sensitive)."""
     return people.where(F.col("name").rlike(regex)).select("name", "dob")
 
 
@@ -87,6 +92,7 @@ def people_by_name_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_runtimes(movies: DataFrame, titles: Sequence[str] = ("Echo", "The Echo")) -> DataFrame:
+    """Name and runtime of movie documents named exactly one of ``titles``."""
     return movies.where(F.col("name").isin(list(titles))).select("name", "runtime")
 
 

@@ -90,6 +90,7 @@ def movies_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_ids(nodes: DataFrame, titles: Sequence[str] = ("Echo", "The Echo")) -> DataFrame:
+    """Id attributes of movie elements whose decoded name is exactly one of ``titles``."""
     return movie_elements(nodes).where(F.col("name").isin(list(titles))).select("id")
 
 

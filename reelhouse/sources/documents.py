@@ -77,6 +77,7 @@ def _parsed(lines: DataFrame, schema: str, column: str) -> DataFrame:
 
 
 def parse_movie_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
+    """One typed row per movie document; credit lists are never null."""
     parsed = _parsed(lines, _MOVIE_READ, column)
     return parsed.select(
         "p._id", "p.name", "p.year", "p.rating", "p.runtime", "p.genre", "p.earnings_rank",
@@ -87,6 +88,7 @@ def parse_movie_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
 
 
 def parse_people_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
+    """One typed row per people document; ``dob`` only from a valid ``YYYY-MM-DD`` text."""
     parsed = _parsed(lines, _PEOPLE_READ, column)
     return parsed.select(
         "p._id", "p.name", iso_date(F.col("p.dob")).alias("dob"), F.array_contains("_keys", "dob").alias("has_dob"), "p.pob"
@@ -94,5 +96,6 @@ def parse_people_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
 
 
 def parse_award_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
+    """One typed row per award document, with ``movie`` and ``person`` as nested structs."""
     parsed = _parsed(lines, _AWARD_READ, column)
     return parsed.select("p._id", "p.year", "p.type", "p.movie", "p.person")
