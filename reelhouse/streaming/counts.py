@@ -4,7 +4,8 @@ The stream applies the same line rules as the batch analyses
 (``reelhouse.plans.users``) and keeps running totals in Spark's state store with
 ``groupBy(...).count()`` in update mode.  Every micro-batch publishes the rows
 whose totals changed, under its batch id, through an idempotent ``foreachBatch``
-sink; the counts table is read back as the latest published total per key.
+sink; the counts table is read back as the latest published total per key,
+starting from the newest snapshot written by ``compact_counts``.
 
 Progress (source offsets and aggregation state) lives in the checkpoint
 folder, so after a stop the query resumes where it left off: a batch that was
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelhouse.plans.users import domain_lines, group_occurrences
 from reelhouse.session import new_run_folder
 from reelhouse.sources.tables import table_path
-from reelhouse.streaming.sinks import stream_path, write_batch_once
+from reelhouse.streaming.sinks import published_batches, stream_path, write_batch_once
 
 
 def read_line_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,12 +59,49 @@ def start_group_counts(lines: DataFrame, table: str, checkpoint: str, available_
     return _start(counts, table, checkpoint, available_now)
 
 
-def read_counts(spark: SparkSession, table: str, key: str, value: str, value_type: str = "bigint") -> DataFrame:
-    """The current counts: per key, the total published by the latest batch that touched it."""
-    updates = spark.read.schema(f"{key} string, {value} {value_type}, batch_id bigint").parquet(table)
+def _counts_as_of(spark: SparkSession, table: str, key: str, value: str, value_type: str,
+                  upto: int | None) -> DataFrame:
+    root = table.rstrip("/")
+    updates = spark.read.schema(f"{key} string, {value} {value_type}, batch_id bigint").parquet(root)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    snapshots = [b for b in published_batches(spark, f"{root}/_snapshots") if upto is None or b <= upto]
+    if snapshots:
+        last = max(snapshots)
+        snap = spark.read.schema(f"{key} string, {value} {value_type}").parquet(f"{root}/_snapshots/batch_id={last}")
+        updates = updates.where(F.col("batch_id") > last).unionByName(
+            snap.withColumn("batch_id", F.lit(last).cast("bigint"))
+        )
     return updates.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
 
 
+def read_counts(spark: SparkSession, table: str, key: str, value: str, value_type: str = "bigint") -> DataFrame:
+    """The current counts: the newest snapshot, updated by the totals published after it.
+
+    Every published batch holds the new totals of the keys it touched, so a key's
+    current count is the one from the latest batch that touched it; a snapshot
+    (``compact_counts``) stands in for all batches up to its own id.
+    """
+    return _counts_as_of(spark, table, key, value, value_type, upto=None)
+
+
+def compact_counts(spark: SparkSession, table: str, key: str, value: str, value_type: str = "bigint") -> int | None:
+    """Write the counts as of the latest published batch as a snapshot under that batch id; return the id.
+
+    Readers then combine the snapshot with later batches only, so reading stays
+    proportional to the number of keys rather than to the stream's history.
+    Batches published while this runs are left for later readers; the
+    published batches themselves are kept.
+    """
+    batches = published_batches(spark, table)
+    if not batches:
+        return None
+    last = max(batches)
+    current = _counts_as_of(spark, table, key, value, value_type, upto=last)
+    write_batch_once(current, f"{table.rstrip('/')}/_snapshots", last)
+    return last
+
+
 def _run(spark: SparkSession, folder: str, job: str, start: Callable, key: str, value: str) -> DataFrame:
     run = new_run_folder(spark, job)
     lines = read_line_stream(spark, table_path(folder, "user_lines"))

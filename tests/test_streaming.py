@@ -65,3 +65,20 @@ def test_text_file_stream(spark, scratch):
     stream = S.read_line_stream(spark, src, fmt="text")
     S.start_domain_counts(stream, f"{scratch}/t", f"{scratch}/c").awaitTermination()
     assert sorted(rows_of(S.read_counts(spark, f"{scratch}/t", "domain", "num_users"))) == [("x.org", 2), ("y.org", 1)]
+
+
+def test_compacted_counts_equal_full_history(spark, scratch):
+    src = f"{scratch}/in"
+    table, ckpt = f"{scratch}/t", f"{scratch}/c"
+    # Made-up user records in three files, streamed one file per batch.
+    parts = [["1,A,A,1990,a@x.org", "2,B,B,1990,b@y.org"], ["3,C,C,1990,c@x.org"], ["4,D,D,1990,d@z.org", "5,E,E,1990,e@x.org"]]
+    _write_part(spark, parts[0], src, "p0")
+    _write_part(spark, parts[1], src, "p1")
+    S.start_domain_counts(S.read_line_stream(spark, f"{src}/*", max_files_per_trigger=1), table, ckpt).awaitTermination()
+    assert S.compact_counts(spark, table, "domain", "num_users") == 1
+    _write_part(spark, parts[2], src, "p2")
+    S.start_domain_counts(S.read_line_stream(spark, f"{src}/*", max_files_per_trigger=1), table, ckpt).awaitTermination()
+    got = sorted(rows_of(S.read_counts(spark, table, "domain", "num_users")))
+    assert got == [("x.org", 3), ("y.org", 1), ("z.org", 1)]
+    assert S.compact_counts(spark, table, "domain", "num_users") == 2
+    assert sorted(rows_of(S.read_counts(spark, table, "domain", "num_users"))) == got
