@@ -1,20 +1,21 @@
-"""Graph traversal over a bipartite membership table (node, group), e.g. (actor, movie).
-
-Two nodes are linked when they share a group.  Neither operator materialises
-node-to-node edges: that would emit every pair within a group, quadratic in a
-group's size, and one hot group could hold a third of all rows.  Both
-operators instead alternate between the two sides of the bipartite graph with
-grouped aggregations and joins, so the work per round is linear in the
-membership table.
-
-* ``connected_components``: min-label propagation with pointer jumping.  Each
-  round gives every group the smallest label among its nodes, then every node
-  the smallest label among its groups, then the label of its label.  Labels
-  only decrease and always name a node of the same component, and the loop
-  stops when a round changes nothing.  Jumping keeps long chains from costing
-  one round per link.
-* ``bfs_hops``: breadth-first distances from one source node, expanding the
-  frontier through groups not yet visited.
+"""Graph traversal with grouped minima and joins, over links or over memberships.
+
+* ``link_components``: connected components of a table of links.
+* ``connected_components``: components of a membership table (node, group), e.g.
+  (actor, movie), where nodes that share a group are linked.
+* ``bfs_hops``: distances from one source node over a membership table,
+  expanding the frontier through groups not yet visited.
+
+No operator materialises every pair of a group's members: that is quadratic in
+the group's size, and one hot group could hold a third of all rows.  Memberships
+are links between a node and its group instead, so the work per round is linear
+in the table.
+
+Components are found by star contraction.  Each round points every node at the
+smallest neighbour of its neighbours, first over its larger neighbours and then
+over its smaller ones, until every component is a star around its smallest
+member.  Long chains shrink geometrically.  A hub with very many links is the
+small side of a join whose large side adaptive execution splits.
 
 Each round's result is written with ``DataFrame.checkpoint()`` (reliable, to
 ``spark.checkpoint.dir``), which cuts the lineage so a lost executor recomputes
@@ -23,67 +24,75 @@ at most one round, and the plan does not grow with the number of rounds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_root
 
 
-# Graphs of small diameter settle in a few rounds without jumping; from this
-# round on, each round also jumps, so long chains need a logarithmic number.
-JUMP_FROM_ROUND = 2
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` for every node with a link to another; ``component`` is the smallest node reachable.
 
-
-def connected_components(members: DataFrame, node: str, group: str, max_rounds: int = 10_000) -> DataFrame:
-    """``(node, component)`` where component is the smallest node id in the node's component."""
-    checkpoint_root(members.sparkSession)
-    edges = members.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for round_no in range(max_rounds):
-        group_label = edges.join(labels, node).groupBy(group).agg(F.min("label").alias("label"))
-        hooked = edges.join(group_label, group).groupBy(node).agg(F.min("label").alias("label"))
-        if round_no >= JUMP_FROM_ROUND:
-            # Pointer jumping: a node's label is itself a node of the same
-            # component, so that node's label (from the previous, already written
-            # round) is a valid label too; taking it shortens long label chains.
-            parent = labels.select(F.col(node).alias("label"), F.col("label").alias("grand"))
-            hooked = hooked.join(parent, "label", "left").select(
-                node, F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-            )
-        new_labels = hooked.checkpoint()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), node)
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
+    Links with a null end and links of a node to itself are left out.
+    """
+    checkpoint_root(links.sparkSession)
+    stars = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    stars = stars.distinct().checkpoint()
+    while True:
+        both = stars.select(F.col("low").alias("node"), F.col("high").alias("other")).unionByName(
+            stars.select(F.col("high").alias("node"), F.col("low").alias("other"))
+        )
+        nearest = both.groupBy("node").agg(F.min("other").alias("least")).select(
+            F.col("node").alias("low"), F.least("node", "least").alias("least")
+        )
+        linked = stars.join(nearest, "low").select("high", F.col("least").alias("low")).distinct()
+        lowest = linked.groupBy("high").agg(F.min("low").alias("least"))
+        moved = linked.join(lowest, "high").select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("high"), F.col("least").alias("low")),
+                    F.struct(F.col("low").alias("high"), F.col("least").alias("low")),
+                )
+            ).alias("link")
         )
-        labels = new_labels
-        if changed == 0:
+        stars = moved.select("link.*").where(F.col("high") != F.col("low")).distinct().checkpoint()
+        several = stars.groupBy("high").count().where("count > 1").select("high")
+        inner = stars.select(F.col("low").alias("high")).join(stars.select("high"), "high", "left_semi")
+        if several.unionByName(inner).isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(node, F.col("label").alias("component"))
+    roots = stars.select(F.col("low").alias("node")).distinct().withColumn("component", F.col("node"))
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
+
+
+def connected_components(members: DataFrame, node: str, group: str) -> DataFrame:
+    """``(node, component)`` where component is the smallest node id in the node's component.
+
+    In the links between nodes and groups, nodes sort before groups, so the
+    smallest member of a component is always a node.
+    """
+    known = members.where(F.col(node).isNotNull() & F.col(group).isNotNull())
+    no_node, no_group = (F.lit(None).cast(members.schema[c].dataType) for c in (node, group))
+    links = known.select(
+        F.struct(F.lit(0).alias("kind"), F.col(node).alias("id"), no_group.alias("group")).alias("a"),
+        F.struct(F.lit(1).alias("kind"), no_node.alias("id"), F.col(group).alias("group")).alias("b"),
+    )
+    found = link_components(links, "a", "b").where("node.kind = 0")
+    return found.select(F.col("node.id").alias(node), F.col("component.id").alias("component"))
 
 
-def bfs_hops(members: DataFrame, node: str, group: str, source, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(members: DataFrame, node: str, group: str, source) -> DataFrame:
     """``(node, hops)`` for every node reachable from ``source``; hops counts shared-group steps."""
     checkpoint_root(members.sparkSession)
     edges = members.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
     edges = edges.checkpoint()
-    frontier = edges.where(F.col(node) == F.lit(source)).select(node).distinct().withColumn("hops", F.lit(0)).checkpoint()
-    visited = frontier
-    seen_groups = edges.limit(0).select(group)
-    hop = 0
-    while frontier.limit(1).count() > 0:
-        hop += 1
-        if hop > max_rounds:
-            raise RuntimeError(f"search did not finish within {max_rounds} rounds")
-        groups = edges.join(frontier.select(node), node, "left_semi").select(group).distinct()
-        groups = groups.join(seen_groups, group, "left_anti").checkpoint()
-        seen_groups = seen_groups.unionByName(groups).checkpoint()
-        reached = edges.join(groups, group, "left_semi").select(node).distinct()
-        frontier = reached.join(visited.select(node), node, "left_anti").withColumn("hops", F.lit(hop)).checkpoint()
-        visited = visited.unionByName(frontier).checkpoint()
-    return visited
+    hops = [edges.where(F.col(node) == F.lit(source)).select(node).distinct().withColumn("hops", F.lit(0)).checkpoint()]
+    opened = [edges.limit(0).select(group)]
+    while not hops[-1].isEmpty():
+        groups = edges.join(hops[-1].select(node), node, "left_semi").select(group).distinct()
+        opened.append(groups.join(reduce(DataFrame.unionByName, opened), group, "left_anti").checkpoint())
+        reached = edges.join(opened[-1], group, "left_semi").select(node).distinct()
+        visited = reduce(DataFrame.unionByName, hops).select(node)
+        hops.append(reached.join(visited, node, "left_anti").withColumn("hops", F.lit(len(hops))).checkpoint())
+    return reduce(DataFrame.unionByName, hops)
