@@ -17,8 +17,9 @@ the work is narrowed first, without losing a match:
    common prefixes of its neighbours show the repeated windows.
 4. The repeated windows of each piece return to all of its places.
 
-The numbering of rows, the pieces and the repeated windows are written to the
-shared work folder, so a lost executor repeats at most one step.
+Each step's result is written to the shared work folder, so a lost executor
+repeats at most one step, and both sides of each join are plain shuffles, which
+adaptive execution splits where one name holds a large part of all pieces.
 
 Nulls are empty texts.  Repeated rows are separate texts, so all of their
 windows are repeated.  Texts shorter than ``length`` are kept as they are.
@@ -111,7 +112,7 @@ def shared_windows(pieces: DataFrame, numbered: DataFrame, length: int) -> DataF
         F.count("*").alias("copies"), F.min(F.struct("row", "start", "windows")).alias("one")
     )
     kinds = written(kinds, "repeats-kinds")
-    several = kinds.groupBy("name").count().where("count > 1").select("name")
+    several = written(kinds.groupBy("name").count().where("count > 1").select("name"), "repeats-several")
     asked = kinds.join(several, "name", "left_semi").groupBy("one.row").agg(
         F.collect_list(F.struct("name", "content", "one.start", "one.windows")).alias("asked")
     )
@@ -178,7 +179,7 @@ def with_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, name
     corpus = written(docs.withColumn(row, F.monotonically_increasing_id()), "repeats-corpus")
     numbered = corpus.select(F.col(row).alias("row"), F.col(text).alias("text"))
     pieces = piece_table(numbered, length)
-    repeated = pieces.groupBy("name").count().where("count > 1").select("name")
+    repeated = written(pieces.groupBy("name").count().where("count > 1").select("name"), "repeats-names")
     pieces = written(pieces.join(repeated, "name", "left_semi"), "repeats-pieces")
     windows = written(shared_windows(pieces, numbered, length), "repeats-windows")
     spans = pieces.join(windows, ["name", "content"]).groupBy(F.col("row").alias(row)).agg(
