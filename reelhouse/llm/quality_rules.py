@@ -60,21 +60,23 @@ def repeated_words(words: Column) -> Column:
     """
 
     def beside(items: Column, same) -> Column:
-        """The items for which ``same`` holds with the one before or after."""
-        return F.filter(items, lambda x, i: F.coalesce(same(x, F.get(items, i - 1)), F.lit(False)) | F.coalesce(same(x, F.get(items, i + 1)), F.lit(False)))
+        """The items for which ``same`` holds with the next one, then those for which it does with the one before."""
+        first = F.filter(items, lambda x, i: same(x, F.get(items, i + 1)))
+        rest = F.filter(items, lambda x, i: same(x, F.get(items, i - 1)))
+        return let(first, lambda found: F.when(F.size(found) == 0, found).otherwise(F.concat(found, rest)))
 
     def window(i: Column) -> list[Column]:
         return [F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)]
 
     places = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array().cast("array<int>"))
-    numbers = F.transform(places, lambda i: F.shiftleft(F.xxhash64(*window(i)), 30).bitwiseOR(i.cast("bigint")))
-    near = let(F.sort_array(numbers), lambda items: beside(items, lambda x, y: F.shiftright(x, 30) == F.shiftright(y, 30)))
-    place = (1 << 30) - 1
+    numbers = F.transform(places, lambda i: F.shiftleft(F.xxhash64(*window(i)), 30).bitwiseOR(i))
+    place = F.lit((1 << 30) - 1)
+    near = let(F.sort_array(numbers), lambda items: beside(items, lambda x, y: x.bitwiseXOR(y).between(0, place)))
     named = F.transform(
-        near, lambda x: let(x.bitwiseAND(F.lit(place)).cast("int"), lambda i: F.struct(F.struct(*window(i)).alias("words"), i.alias("at")))
+        F.array_distinct(near), lambda x: let(x.bitwiseAND(place).cast("int"), lambda i: F.struct(F.struct(*window(i)).alias("words"), i.alias("at")))
     )
     equal = let(F.sort_array(named), lambda items: beside(items, lambda x, y: x["words"] == y["words"]))
-    starts = F.sort_array(F.transform(equal, lambda x: x["at"]))
+    starts = F.sort_array(F.array_distinct(F.transform(equal, lambda x: x["at"])))
     covered = F.aggregate(
         starts,
         F.struct(F.lit(0).alias("total"), F.lit(0).alias("end")),
@@ -91,7 +93,7 @@ class Rule:
     rejects: Column
 
 
-def base_rules(text: Column, words: Column) -> list[Rule]:
+def base_rules(words: Column) -> list[Rule]:
     """Texts under 50 words, or with more than half of their words in repeated windows."""
     return [
         Rule("too few words", F.size(words) < 50),
@@ -99,14 +101,26 @@ def base_rules(text: Column, words: Column) -> list[Rule]:
     ]
 
 
-def further_rules(text: Column, words: Column) -> list[Rule]:
+def measures(text: Column, words: Column) -> dict[str, Column]:
+    """What the further rules look at."""
+    return {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": count_matches(text, r"[#*$%&|<>]"),
+        "n_exclamations": count_matches(text, "!"),
+        "n_lines": F.size(lines_with_words(text)),
+        "n_dup_lines": repeated_lines(text),
+    }
+
+
+def further_rules(measure: dict[str, Column]) -> list[Rule]:
     """Signs of tables, markup, menus and shouting rather than prose."""
-    length = F.length(F.array_join(words, ""))
+    n_words, chars = measure["n_words"], measure["word_chars"]
     return [
-        Rule("symbols", count_matches(text, r"[#*$%&|<>]") * 10 > F.size(words)),
-        Rule("repeated lines", repeated_lines(text) * 2 >= F.greatest(F.size(lines_with_words(text)), F.lit(1))),
-        Rule("word length", (length < F.size(words) * 3) | (length > F.size(words) * 12)),
-        Rule("exclamations", count_matches(text, "!") * 10 > F.size(words) * 3),
+        Rule("symbols", measure["n_symbols"] * 10 > n_words),
+        Rule("repeated lines", measure["n_dup_lines"] * 2 >= F.greatest(measure["n_lines"], F.lit(1))),
+        Rule("word length", (chars < n_words * 3) | (chars > n_words * 12)),
+        Rule("exclamations", measure["n_exclamations"] * 10 > n_words * 3),
     ]
 
 
@@ -140,24 +154,25 @@ def keep_good_documents(docs: DataFrame, text: str = "text", sample_rows: int =
     """The rows of ``docs`` that no rule rejects."""
     name = free_name(docs, "words")
     split = with_once(docs, name, word_list(F.col(text)))
-    rules = base_rules(F.col(text), F.col(name)) + further_rules(F.col(text), F.col(name))
+    rules = base_rules(F.col(name)) + further_rules(measures(F.col(text), F.col(name)))
     return split.where(passes(by_rejections_per_cost(split, rules, sample_rows))).select(*docs.columns)
 
 
-def quality_measures(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The measures of each document, whether it fails the base rules, and whether it is kept."""
+def quality_measures(docs: DataFrame) -> DataFrame:
+    """The measures of each document, whether it fails the base rules, and whether it is kept.
+
+    All measures are reported, so none is saved by the order of the rules.
+    """
     split = with_once(docs.select("doc_id", "text"), "words", word_list(F.col("text")))
-    text, words = F.col("text"), F.col("words")
-    rules = by_rejections_per_cost(split, further_rules(text, words), sample_rows)
-    measured = with_once(split, "n_repeat_words", repeated_words(words).cast("bigint"))
-    failed = (F.size(words) < 50) | (F.col("n_repeat_words") * 100 > F.size(words) * 50)
+    words = F.col("words")
+    found = measures(F.col("text"), words) | {"n_repeat_words": repeated_words(words)}
+    measured = with_once(split, "m", F.struct(*(value.alias(name) for name, value in found.items())))
+    rules = further_rules({name: F.col(f"m.{name}") for name in found})
+    failed = (F.col("m.n_words") < 50) | (F.col("m.n_repeat_words") * 100 > F.col("m.n_words") * 50)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return measured.select(
         "doc_id",
-        F.size(words).cast("bigint").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
-        count_matches(text, r"[#*$%&|<>]").cast("bigint").alias("n_symbols"),
-        repeated_lines(text).cast("bigint").alias("n_dup_lines"),
-        "n_repeat_words",
+        *(F.col(f"m.{name}").cast("bigint").alias(name) for name in counts),
         failed.alias("base_failed"),
         (~failed & passes(rules)).alias("kept"),
     )

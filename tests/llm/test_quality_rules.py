@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.llm.quality_rules import further_rules, keep_good_documents, passes, quality_measures, word_list
+from reelhouse.llm.quality_rules import further_rules, keep_good_documents, measures, passes, quality_measures, word_list
 
 
 def made_up_texts() -> list[str | None]:
@@ -22,7 +22,7 @@ def made_up_texts() -> list[str | None]:
     return texts
 
 
-def measures(text):
+def plain_measures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
@@ -39,7 +39,7 @@ def test_measures_equal_plain_python(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = {row.doc_id: tuple(row)[1:] for row in quality_measures(docs).collect()}
     for i, text in enumerate(texts):
-        assert rows[i][:6] == measures(text), text
+        assert rows[i][:6] == plain_measures(text), text
         assert not (rows[i][5] and rows[i][6])
 
 
@@ -47,7 +47,7 @@ def test_measures_equal_plain_python(spark):
 def test_order_of_rules_changes_nothing(spark, seed):
     docs = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string")
     split = docs.withColumn("words", word_list(F.col("text")))
-    rules = further_rules(F.col("text"), F.col("words"))
+    rules = further_rules(measures(F.col("text"), F.col("words")))
     expected = {r.doc_id for r in split.where(passes(rules)).collect()}
     random.Random(seed).shuffle(rules)
     assert {r.doc_id for r in split.where(passes(rules)).collect()} == expected
