@@ -111,7 +111,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, url: str = "url"
     kept = [F.col(c) for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     named = pages.select(*kept, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     ruled = named.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    blocked = blocked_hosts(ruled.select("host", "rule", F.col(html).alias("html")), rules, threshold)
+    blocked = written(blocked_hosts(ruled.select("host", "rule", F.col(html).alias("html")), rules, threshold), "blocked-hosts")
     by_rule = F.coalesce(*(F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()))
     by_host = F.when(F.col("host_blocked"), F.lit("block")).otherwise(F.lit("allow"))
     judged = ruled.join(blocked.withColumn("host_blocked", F.lit(True)), "host", "left")
