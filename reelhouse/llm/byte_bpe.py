@@ -34,7 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.llm.batches import add_columns, read_corpus, texts
 
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 300_000
+MERGED_AT_ONCE = 20_000
 
 # White space as Unicode defines it, which is what the split pattern's \s means.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -108,7 +109,7 @@ class WordCoder:
         self.ids: dict[str, bytes] = {}
         self.bytes: dict[str, bytes] = {}
         self.single = np.array([vocabulary.ranks[bytes([i])] for i in range(256)], np.int64)
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
         first, second, merged = zip(*vocabulary.merges)
         pair = [a << 32 | b for a, b in zip(first, second)]
         merges = pa.table({"pair": pair, "merged": merged, "alone": [m in vocabulary.alone for m in merged]})
@@ -150,7 +151,10 @@ class WordCoder:
             new = set().union(*chunks)
         if new:
             parts = {chunk: WORD.findall(chunk) for chunk in new}
-            codes = self.merge(list(set().union(*parts.values())))
+            words = list(set().union(*parts.values()))
+            codes = {}
+            for i in range(0, len(words), MERGED_AT_ONCE):
+                codes |= self.merge(words[i : i + MERGED_AT_ONCE])
             for chunk, words in parts.items():
                 self.ids[chunk] = b"".join([codes[word][0] for word in words])
                 self.bytes[chunk] = b"".join([codes[word][1] for word in words])
