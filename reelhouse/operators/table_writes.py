@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 # Text forms accepted for numeric columns: an integer key is an optional '-'
 # and 1-18 ASCII digits (always fits a bigint); a REAL value is an optional
 # sign, digits, and an optional '.' followed by digits.
-INTEGER_TEXT = r"^-?[0-9]{1,18}$"
-REAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]{1,18}\z"
+REAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column]) -> DataFrame:

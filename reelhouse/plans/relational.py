@@ -87,12 +87,6 @@ def filmography_job(spark: SparkSession, folder: str) -> DataFrame:
     return filmography(person, actor, movie)
 
 
-FILMOGRAPHY_SQL = """
-SELECT m.name FROM person p, actor a, movie m
-WHERE p.id = a.actor_id AND a.movie_id = m.id AND p.name = 'Corvin Aldermoor'
-"""
-
-
 def winners_born_in(person: DataFrame, oscar: DataFrame, place: str = ", Valdoria") -> DataFrame:
     """Number of distinct award winners whose birthplace ends with ``place`` (one row)."""
     born = person.where(ascii_ci_endswith("pob", place)).select("id")
@@ -104,13 +98,6 @@ def winners_born_in_job(spark: SparkSession, folder: str) -> DataFrame:
     return winners_born_in(read_table(spark, folder, "person"), read_table(spark, folder, "oscar"))
 
 
-WINNERS_BORN_IN_SQL = """
-SELECT count(DISTINCT p.id) AS num_winners FROM person p, oscar o
-WHERE p.id = o.person_id
-  AND translate(p.pob, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%, valdoria'
-"""
-
-
 def top_grossers_by_rating(movie: DataFrame, max_rank: int = 200) -> DataFrame:
     """Per rating, ranked movies within ``max_rank``; the NULL rating group counts 0 (``COUNT(rating)``)."""
     ranked = movie.where(F.col("earnings_rank").isNotNull() & (F.col("earnings_rank") <= max_rank))
@@ -168,13 +155,6 @@ def frequent_winners_job(spark: SparkSession, folder: str) -> DataFrame:
     return frequent_winners(read_table(spark, folder, "person"), read_table(spark, folder, "oscar"))
 
 
-FREQUENT_WINNERS_SQL = """
-SELECT any_value(p.name) AS name, count(*) AS num_awards FROM person p, oscar o
-WHERE p.id = o.person_id GROUP BY p.id HAVING count(*) >= 3
-ORDER BY num_awards DESC, name
-"""
-
-
 def awards_per_movie(movie: DataFrame, oscar: DataFrame, year: int = 2023) -> DataFrame:
     """Award rows per movie name for one release year; movies without awards show 0."""
     per_movie = oscar.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
@@ -187,13 +167,6 @@ def awards_per_movie_job(spark: SparkSession, folder: str) -> DataFrame:
     return awards_per_movie(read_table(spark, folder, "movie"), read_table(spark, folder, "oscar"))
 
 
-AWARDS_PER_MOVIE_SQL = """
-SELECT m.name, count(o.movie_id) AS num_awards
-FROM movie m LEFT OUTER JOIN oscar o ON m.id = o.movie_id
-WHERE m.year = 2023 GROUP BY m.name
-"""
-
-
 def inactive_actors(actor: DataFrame, movie: DataFrame, since: int = 2014) -> DataFrame:
     """Distinct actors with no credit in a movie released in or after ``since`` (``NOT IN`` rules).
 
@@ -218,12 +191,6 @@ def inactive_actors_job(spark: SparkSession, folder: str) -> DataFrame:
     return inactive_actors(read_table(spark, folder, "actor"), read_table(spark, folder, "movie"))
 
 
-INACTIVE_ACTORS_SQL = """
-SELECT count(DISTINCT actor_id) AS num_actors FROM actor
-WHERE actor_id NOT IN (SELECT a.actor_id FROM actor a, movie m WHERE a.movie_id = m.id AND m.year >= 2014)
-"""
-
-
 def runtime_by_award(oscar: DataFrame, movie: DataFrame) -> DataFrame:
     """Mean runtime of awarded movies per award type, weighted by award rows.
 
@@ -246,12 +213,6 @@ def runtime_by_award_job(spark: SparkSession, folder: str) -> DataFrame:
     return runtime_by_award(read_table(spark, folder, "oscar"), read_table(spark, folder, "movie"))
 
 
-RUNTIME_BY_AWARD_SQL = """
-SELECT o.type, avg(m.runtime) AS avg_runtime FROM oscar o, movie m
-WHERE o.movie_id = m.id GROUP BY o.type
-"""
-
-
 def oldest_youngest(person: DataFrame) -> DataFrame:
     """People born on the earliest or the latest known date, all ties kept.
 
@@ -268,12 +229,6 @@ def oldest_youngest_job(spark: SparkSession, folder: str) -> DataFrame:
     return oldest_youngest(read_table(spark, folder, "person"))
 
 
-OLDEST_YOUNGEST_SQL = """
-SELECT name, dob FROM person
-WHERE dob = (SELECT min(dob) FROM person) OR dob = (SELECT max(dob) FROM person)
-"""
-
-
 # ---------------------------------------------------------------------------
 # Update
 

@@ -20,6 +20,7 @@ The ``*_SQL`` constants state the exact results in DuckDB SQL over a
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,8 @@ from reelhouse.functions.user_fields import (
 from reelhouse.operators.extremes import arg_max, arg_min
 from reelhouse.operators.hooks import flat_map, group_reduce
 from reelhouse.session import new_run_folder
-from reelhouse.sources.tables import spread_thin_input, table_path
-from reelhouse.sources.text import folder_complete, read_kv_text, read_lines, write_kv_text
+from reelhouse.sources.tables import table_path
+from reelhouse.sources.text import finished_text, read_kv_text, read_lines, write_kv_text
 from reelhouse.sources.user_lines import USER_TABLE_SCHEMA, parse_user_lines
 
 # ---------------------------------------------------------------------------
@@ -161,18 +162,17 @@ def line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_thin_input(read_lines(spark, table_path(folder, "user_lines")))
+    return read_lines(spark, table_path(folder, "user_lines"))
 
 
 def publish_stage(spark: SparkSession, df: DataFrame, key: str, value: str, text_folder: str) -> DataFrame:
-    """Write a stage's result exactly (Parquet, ``<text_folder>_rows``) and as ``key<TAB>value`` text.
+    """Write a stage's result as ``key<TAB>value`` text and return its exact rows.
 
-    The Parquet copy is written first and the text is rendered from it, so the
-    stage is computed once; the text folder gets its completion marker last.
-    Returns the exact rows, which keep keys that the text form cannot carry
-    (a tab or a line break inside a key).
+    The rows are first written as Parquet to a new folder beside the text and the
+    text is rendered from them, so the stage is computed once.  The exact rows
+    keep keys that the text form cannot carry (a tab or a line break in a key).
     """
-    rows_folder = f"{text_folder.rstrip('/')}_rows"
+    rows_folder = f"{text_folder.rstrip('/')}_rows-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(rows_folder)
     rows = spark.read.schema(df.schema).parquet(rows_folder)
     write_kv_text(rows, key, value, text_folder)
@@ -180,9 +180,11 @@ def publish_stage(spark: SparkSession, df: DataFrame, key: str, value: str, text
 
 
 def _stage_rows(spark: SparkSession, df: DataFrame, key: str, value: str, text_folder: str) -> DataFrame:
-    """The stage's rows, computing and publishing them unless ``text_folder`` is already complete."""
-    if folder_complete(spark, text_folder):
-        return spark.read.schema(df.schema).parquet(f"{text_folder.rstrip('/')}_rows")
+    """The stage's rows, from its finished text alone when there is one, else computed and published."""
+    finished = finished_text(spark, text_folder)
+    if finished:
+        stored = read_kv_text(spark, finished, key, value, df.schema[value].dataType.simpleString())
+        return stored.select(F.col(key).cast(df.schema[key].dataType).alias(key), value)
     return publish_stage(spark, df, key, value, text_folder)
 
 
@@ -204,7 +206,7 @@ def youngest_domain_chain(spark: SparkSession, lines: DataFrame, intermediate: s
     reused as it is.
     """
     _stage_rows(spark, avg_age_by_domain(lines), "domain", "avg_age", intermediate)
-    averages = read_kv_text(spark, intermediate, "domain", "avg_age", "double")
+    averages = read_kv_text(spark, finished_text(spark, intermediate), "domain", "avg_age", "double")
     return _stage_rows(spark, youngest_domain(averages, ceiling), "domain", "avg_age", output)
 
 
@@ -221,7 +223,7 @@ def users_per_group_job(spark: SparkSession, folder: str) -> DataFrame:
 def largest_group_chain(spark: SparkSession, lines: DataFrame, intermediate: str, output: str) -> DataFrame:
     """Two stages: group counts to the ``intermediate`` text folder, then the winner from that folder alone."""
     _stage_rows(spark, users_per_group(lines), "group_id", "num_members", intermediate)
-    counts = read_kv_text(spark, intermediate, "group_id", "num_members", "bigint")
+    counts = read_kv_text(spark, finished_text(spark, intermediate), "group_id", "num_members", "bigint")
     return _stage_rows(spark, largest_group(counts), "group_id", "num_members", output)
 
 

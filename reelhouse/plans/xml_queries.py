@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.xml_render import write_xml
 from reelhouse.operators.joins import explode_id_list
 from reelhouse.session import new_run_folder
-from reelhouse.sources.tables import read_text_table
+from reelhouse.sources.tables import read_table
 from reelhouse.sources.xml import (
     XML_TABLE_SCHEMA,
     malformed,
@@ -38,7 +38,7 @@ from reelhouse.sources.xml import (
 
 
 def _nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_text_table(spark, folder, "xml_nodes")
+    return read_table(spark, folder, "xml_nodes")
 
 
 def _label(text: Column, year_text: Column) -> Column:
@@ -52,11 +52,13 @@ def _ordered_labels(entries: Column) -> Column:
 
 
 def _write_and_render(spark: SparkSession, rows: DataFrame, job: str, row_tag: str,
-                      repeated: Mapping[str, str] | None = None, order: Sequence[Column] = ()) -> DataFrame:
+                      repeated: Mapping[str, str] | None = None, order: Sequence[Column] = (),
+                      left_out: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as a table and as XML elements without the columns ``left_out``; return the rows."""
     run = new_run_folder(spark, job)
     rows.write.mode("errorifexists").parquet(f"{run}/rows")
     written = spark.read.schema(rows.schema).parquet(f"{run}/rows")
-    write_xml(written.orderBy(*order) if order else written, f"{run}/xml", row_tag, repeated=repeated)
+    write_xml((written.orderBy(*order) if order else written).drop(*left_out), f"{run}/xml", row_tag, repeated=repeated)
     return written.orderBy(*order) if order else written
 
 
@@ -108,7 +110,7 @@ def filmography(nodes: DataFrame, person: str = "Corvin Aldermoor") -> DataFrame
 
 def filmography_job(spark: SparkSession, folder: str) -> DataFrame:
     rows = filmography(_nodes(spark, folder))
-    return _write_and_render(spark, rows, "xml_filmography", "downey_movie")
+    return _write_and_render(spark, rows, "xml_filmography", "movie", left_out=["id"])
 
 
 def top_grossers_by_rating(nodes: DataFrame) -> DataFrame:

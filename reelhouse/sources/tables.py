@@ -35,23 +35,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing of raw text at least one task per core.
-
-    A scan yields one task per file split, and a file written as one large row
-    group is one split however many cores there are.  When the scan has fewer
-    partitions than the session's default parallelism, rows are dealt
-    round-robin over that many partitions; on large inputs the scan already has
-    far more splits than cores and the data is left as it is, with no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of raw text to be parsed (lines, JSON documents, XML fragments), spread over the cores."""
-    return spread_thin_input(read_table(spark, folder, name))

@@ -8,6 +8,8 @@ complete intermediate folder can be reused after a stop.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,20 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", column: str = "value") -> DataFrame:
     """Raw lines as a one-column ``value`` DataFrame, from text files or a Parquet column."""
     if fmt == "text":
-        return spark.read.text(path)
+        return spark.read.text(path, lineSep="\n")
     return spark.read.schema(f"{column} string").parquet(path).select(F.col(column).alias("value"))
 
 
-def write_kv_text(df: DataFrame, key: str, value: str, path: str) -> None:
-    """Write ``key<TAB>value`` lines to the new folder ``path``."""
-    df.select(F.concat_ws("\t", F.col(key), F.col(value).cast("string")).alias("value")).write.mode(
-        "errorifexists"
-    ).text(path)
+def write_kv_text(df: DataFrame, key: str, value: str, path: str) -> str:
+    """Write ``key<TAB>value`` lines to the folder ``path`` and return the folder that holds them.
+
+    When a stopped run left ``path`` unfinished, its files stay as they are and
+    the lines go to a new folder inside it, which ``finished_text`` finds.
+    """
+    target = f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex}" if _glob(df.sparkSession, path) else path
+    lines = df.select(F.concat_ws("\t", F.col(key), F.col(value).cast("string")).alias("value"))
+    lines.write.mode("errorifexists").text(target, lineSep="\n")
+    return target
 
 
 def read_kv_text(spark: SparkSession, path: str, key: str, value: str, value_type: str) -> DataFrame:
@@ -31,16 +38,23 @@ def read_kv_text(spark: SparkSession, path: str, key: str, value: str, value_typ
     parts = F.split(F.col("value"), "\t", -1)
     typed = F.get(parts, 1).try_cast(value_type)
     return (
-        spark.read.text(path)
+        spark.read.text(path, lineSep="\n")
         .where(F.size(parts) == 2)
         .select(F.get(parts, 0).alias(key), typed.alias(value))
         .where(F.col(value).isNotNull())
     )
 
 
-def folder_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, on any file system that Spark can reach."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(status.getPath()) for status in fs.globStatus(path) or []]
+
+
+def finished_text(spark: SparkSession, path: str) -> str | None:
+    """The folder of a finished write to ``path``: ``path`` itself or an attempt inside it; None when there is none."""
+    for place in (path.rstrip("/"), f"{path.rstrip('/')}/attempt-*"):
+        for marker in _glob(spark, f"{place}/_SUCCESS"):
+            return marker.rsplit("/", 1)[0]
+    return None

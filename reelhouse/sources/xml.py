@@ -34,6 +34,8 @@ _TEXT_FIELDS = [
 ELEMENT_TEXT_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in _TEXT_FIELDS] + [T.StructField("_corrupt_record", T.StringType())]
 )
+# The elements of a fragment and the text between them.
+OUTER_SCHEMA = "xs_any array<string>, _VALUE string, _corrupt_record string"
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -51,9 +53,15 @@ def element_text(nodes: DataFrame) -> DataFrame:
     """``tag`` plus the raw text of every attribute and child, and the corrupt-record text.
 
     Each fragment is parsed once; filters and field reads use the parsed column.
+    The parser reads the first element of a text only, so the fragment is also
+    read inside an outer element: anything but one element makes it corrupt.
     """
     parsed = F.from_xml("fragment", ELEMENT_TEXT_SCHEMA, XML_OPTIONS)
-    return with_once(nodes.select("tag", "fragment"), "x", parsed).select("tag", "x", "fragment")
+    outer = F.from_xml(F.concat(F.lit("<r>"), "fragment", F.lit("</r>")), OUTER_SCHEMA, XML_OPTIONS)
+    read = with_once(with_once(nodes.select("tag", "fragment"), "parsed", parsed), "outer", outer)
+    single = (F.size("outer.xs_any") == 1) & (F.trim(F.coalesce("outer._VALUE", F.lit(""))) == "")
+    corrupt = F.when(~F.coalesce(single, F.lit(False)), F.col("fragment")).otherwise(F.col("parsed._corrupt_record"))
+    return read.select("tag", F.col("parsed").withField("_corrupt_record", corrupt).alias("x"), "fragment")
 
 
 def read_xml_file(spark, path: str, tags: tuple[str, ...] = ("movie", "person", "oscar")) -> DataFrame:

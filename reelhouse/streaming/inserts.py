@@ -1,31 +1,20 @@
 """Apply insert requests to the keyed table as they arrive, never overwriting a key.
 
-Requests arrive as a stream ordered roughly by ``submitted_at``; a request may
-arrive up to ``lateness`` after requests with larger sequence numbers.  The
-batch rule is that, per key, the valid request with the smallest sequence
-number wins unless the key is already stored.  To reproduce it on a stream, a
-key is decided only when no request with a smaller sequence number can still
-arrive: its best request so far was submitted at least ``lateness`` before the
-newest request seen.  When the input is exhausted, ``finish`` decides the rest.
-
-State between micro-batches is a published snapshot of the *open* requests
-(valid, key not yet decided) plus the newest submission time.  Micro-batch
-``B`` (``foreachBatch``) reads snapshot ``B-1`` and its own rows, and publishes:
-
-* ``quarantine_invalid``: requests failing validation, with the reason;
-* ``quarantine_duplicates``: requests for keys already stored or accepted, and
-  the losing requests of keys decided in this batch;
-* ``accepted``: the winning request of every key decided in this batch;
-* ``open`` and ``progress``: the new snapshot.
-
-Every output is published under the batch id with ``write_batch_once`` and is
-computed only from snapshot ``B-1``, the batch's rows, the base table and
-accepted batches before ``B``, so a batch replayed after a stop recomputes the
-same outputs and publishes nothing twice: no request is applied twice.  Source
-offsets are kept in the stream's checkpoint.  Per batch the work is the open
-requests (bounded by the arrival rate times ``lateness``) plus a key lookup of
-the batch's keys in the stored keys.  The table after the inserts is the base
-table plus the accepted log (``InsertStream.table_after``).
+Per key, the valid request with the smallest sequence number wins unless the key
+is already stored, however late it arrives.  Each micro-batch therefore only
+publishes what it saw, and the winners follow from all batches together:
+
+* ``first``: for each key, the batch's valid request with the smallest sequence
+  number, found with a grouped ``min_by`` that combines before the shuffle;
+* ``valid``: the sequence numbers and values of all valid requests;
+* ``invalid``: requests that fail validation, with the reason.
+
+Every output is published under the batch id with ``write_batch_once`` and depends
+on the batch's rows alone, so a batch replayed after a stop publishes nothing
+twice.  Source offsets are kept in the stream's checkpoint, so a stream can be
+stopped, given more files and started again at any time.  The table is the base
+table plus, for each key not in it, the smallest of its ``first`` requests
+(``InsertStream.table_after``); the base table is never changed.
 """
 
 from __future__ import annotations
@@ -37,136 +26,63 @@ from pyspark.sql.streaming import StreamingQuery
 from reelhouse.operators.table_writes import STORED_ROWS_SPEC, TableSpec, validate_requests
 from reelhouse.session import new_run_folder
 from reelhouse.sources.tables import TABLE_SCHEMAS, table_path
-from reelhouse.streaming.sinks import path_exists, published_batches, stream_path, write_batch_once
+from reelhouse.streaming.sinks import path_exists, stream_path, write_batch_once
 
-REJECT_SCHEMA = "seq bigint, vals array<string>, reason string"
+REQUEST_SCHEMA = "seq bigint, vals array<string>"
 
 
 class InsertStream:
     """Folders and rules of one streaming insert into a base table."""
 
-    def __init__(self, spark: SparkSession, base_table: str, out: str, lateness: str = "2 days",
-                 spec: TableSpec = STORED_ROWS_SPEC):
+    def __init__(self, spark: SparkSession, base_table: str, out: str, spec: TableSpec = STORED_ROWS_SPEC):
         self.spark = spark
         self.base_table = base_table
         self.out = out.rstrip("/")
-        self.lateness = lateness
         self.spec = spec
-        self.open_schema = f"seq bigint, submitted_at timestamp, vals array<string>, {spec.ddl}"
-        self.accepted_schema = f"seq bigint, {spec.ddl}"
-
-    def _folder(self, name: str) -> str:
-        return f"{self.out}/{name}"
-
-    def _read(self, name: str, schema: str, batch_id: int | None = None, before: int | None = None) -> DataFrame:
-        """A published log, one batch of it, or the batches before ``before``."""
-        root = self._folder(name)
-        cols = [c.split()[0] for c in schema.split(", ")]
-        if batch_id is not None:
-            path = f"{root}/batch_id={batch_id}"
-            if not path_exists(self.spark, path):
-                return self.spark.createDataFrame([], schema)
-            return self.spark.read.schema(schema).parquet(path).select(*cols)
-        if not path_exists(self.spark, root):
+
+    def _published(self, name: str, schema: str) -> DataFrame:
+        """All batches of one output."""
+        if not path_exists(self.spark, f"{self.out}/{name}"):
             return self.spark.createDataFrame([], schema)
-        logged = self.spark.read.schema(f"{schema}, batch_id bigint").parquet(root)
-        if before is not None:
-            logged = logged.where(F.col("batch_id") < before)
-        return logged.select(*cols)
-
-    def _stored_keys(self, before: int) -> DataFrame:
-        key = self.spec.key
-        base = self.spark.read.schema(self.spec.ddl).parquet(self.base_table).select(key)
-        accepted = self._read("accepted", self.accepted_schema, before=before).select(key)
-        final = self._read("final_accepted", self.accepted_schema).select(key)
-        return base.unionByName(accepted).unionByName(final)
-
-    def _previous(self, batch_id: int) -> tuple[DataFrame, object]:
-        if batch_id == 0:
-            return self.spark.createDataFrame([], self.open_schema), None
-        if not path_exists(self.spark, f"{self._folder('open')}/batch_id={batch_id - 1}"):
-            raise RuntimeError(f"open-request snapshot of batch {batch_id - 1} is missing in {self.out}")
-        progress = self._read("progress", "newest timestamp", batch_id=batch_id - 1)
-        newest = progress.select(F.max("newest")).first()[0]
-        return self._read("open", self.open_schema, batch_id=batch_id - 1), newest
-
-    def _decide(self, pool: DataFrame, newest, everything: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Split open requests into (winners, losers of decided keys, still open).
-
-        Each key's earliest request comes from one grouped ``min_by``, which
-        combines partially before the shuffle, so a key repeated across a
-        third of the requests still costs one row per task.
-        """
-        key = self.spec.key
-        cols = ["seq", "submitted_at", *self.spec.names]
-        firsts = pool.groupBy(key).agg(F.min_by(F.struct(*cols), F.col("seq")).alias("w")).select("w.*")
-        if not everything:
-            if newest is None:
-                firsts = firsts.limit(0)
-            else:
-                horizon = F.col("submitted_at") + F.expr(f"INTERVAL {self.lateness}")
-                firsts = firsts.where(horizon <= F.lit(newest))
-        winners = firsts.select("seq", *self.spec.names)
-        decided = winners.select(key, F.col("seq").alias("_winning_seq"))
-        losers = pool.join(decided, key).where(F.col("seq") != F.col("_winning_seq")).drop("_winning_seq")
-        still_open = pool.join(decided, key, "left_anti")
-        return winners, losers, still_open
+        logged = self.spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{self.out}/{name}")
+        return logged.drop("batch_id")
+
+    def _smallest(self, requests: DataFrame) -> DataFrame:
+        """Each key's request with the smallest sequence number."""
+        whole = F.struct("seq", *self.spec.names)
+        return requests.groupBy(self.spec.key).agg(F.min_by(whole, "seq").alias("first")).select("first.*")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """One micro-batch: validate, reject known keys, decide safe keys, publish the new snapshot."""
-        key = self.spec.key
-        batch = batch.persist()
-        prev_open, prev_newest = self._previous(batch_id)
-        checked = validate_requests(batch, self.spec, "vals", keep=("seq", "submitted_at", "vals"))
-        invalid = checked.where(F.col("reason").isNotNull()).select("seq", "vals", "reason")
-        valid = checked.where(F.col("reason").isNull()).select("seq", "submitted_at", "vals", *self.spec.names)
-        stored = self._stored_keys(before=batch_id)
-        known = valid.join(stored, key, "left_semi")
-        pool = prev_open.unionByName(valid.join(stored, key, "left_anti")).persist()
-        batch_newest = batch.select(F.max("submitted_at")).first()[0]
-        newest = max([t for t in (prev_newest, batch_newest) if t is not None], default=None)
-        winners, losers, still_open = self._decide(pool, newest, everything=False)
-        winners = winners.persist()
-        duplicates = known.unionByName(losers).select("seq", "vals", F.lit("duplicate_key").alias("reason"))
-        write_batch_once(invalid, self._folder("quarantine_invalid"), batch_id)
-        write_batch_once(duplicates, self._folder("quarantine_duplicates"), batch_id)
-        write_batch_once(winners, self._folder("accepted"), batch_id)
-        write_batch_once(still_open, self._folder("open"), batch_id)
-        progress = self.spark.createDataFrame([(newest,)], "newest timestamp")
-        write_batch_once(progress, self._folder("progress"), batch_id)
-        for df in (winners, pool, batch):
-            df.unpersist()
+        """One micro-batch: validate its requests and publish them."""
+        checked = validate_requests(batch, self.spec, "vals", keep=("seq", "vals")).persist()
+        valid = checked.where(F.col("reason").isNull())
+        invalid = checked.where(F.col("reason").isNotNull())
+        write_batch_once(invalid.select("seq", "vals", "reason"), f"{self.out}/invalid", batch_id)
+        write_batch_once(valid.select("seq", "vals"), f"{self.out}/valid", batch_id)
+        write_batch_once(self._smallest(valid), f"{self.out}/first", batch_id)
+        checked.unpersist()
 
     def start(self, requests: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         return writer.start()
 
-    def finish(self) -> None:
-        """Decide every key still open; call only once the input is exhausted."""
-        batches = published_batches(self.spark, self._folder("open"))
-        if not batches:
-            return
-        last = max(batches)
-        pool = self._read("open", self.open_schema, batch_id=last)
-        winners, losers, _ = self._decide(pool, None, everything=True)
-        write_batch_once(winners, self._folder("final_accepted"), last)
-        write_batch_once(losers.select("seq", "vals", F.lit("duplicate_key").alias("reason")),
-                         self._folder("final_duplicates"), last)
+    def accepted(self) -> DataFrame:
+        """The winning request of every key that the base table does not have."""
+        base = self.spark.read.schema(self.spec.ddl).parquet(self.base_table)
+        firsts = self._smallest(self._published("first", f"seq bigint, {self.spec.ddl}"))
+        return firsts.join(base.select(self.spec.key), self.spec.key, "left_anti")
 
     def table_after(self) -> DataFrame:
         """The keyed table: base rows plus every accepted request."""
         base = self.spark.read.schema(self.spec.ddl).parquet(self.base_table)
-        accepted = self._read("accepted", self.accepted_schema).unionByName(
-            self._read("final_accepted", self.accepted_schema)
-        )
-        return base.unionByName(accepted.select(*self.spec.names))
+        return base.unionByName(self.accepted().select(*self.spec.names))
 
     def rejects(self) -> DataFrame:
         """Every rejected request with its reason (invalid ones and duplicate keys)."""
-        names = ("quarantine_invalid", "quarantine_duplicates", "final_duplicates")
-        parts = [self._read(n, REJECT_SCHEMA) for n in names]
-        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        lost = self._published("valid", REQUEST_SCHEMA).join(self.accepted().select("seq"), "seq", "left_anti")
+        invalid = self._published("invalid", f"{REQUEST_SCHEMA}, reason string")
+        return invalid.unionByName(lost.select("seq", "vals", F.lit("duplicate_key").alias("reason")))
 
 
 def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -182,5 +98,5 @@ def insert_batch_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     inserts = InsertStream(spark, table_path(folder, "stored_rows"), f"{run}/output")
     query = inserts.start(read_request_stream(spark, table_path(folder, "insert_batch")), f"{run}/checkpoint")
     query.awaitTermination()
-    inserts.finish()
+    inserts.rejects().write.parquet(f"{run}/quarantine")
     return inserts.table_after()

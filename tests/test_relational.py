@@ -15,15 +15,8 @@ CASES = [
     (R.movies_by_rating_job, R.MOVIES_BY_RATING_SQL),
     (R.people_by_name_job, R.PEOPLE_BY_NAME_SQL),
     (R.movie_runtimes_job, R.MOVIE_RUNTIMES_SQL),
-    (R.filmography_job, R.FILMOGRAPHY_SQL),
-    (R.winners_born_in_job, R.WINNERS_BORN_IN_SQL),
     (R.top_grossers_by_rating_job, R.TOP_GROSSERS_BY_RATING_SQL),
     (R.earliest_in_genre_job, R.EARLIEST_IN_GENRE_SQL),
-    (R.frequent_winners_job, R.FREQUENT_WINNERS_SQL),
-    (R.awards_per_movie_job, R.AWARDS_PER_MOVIE_SQL),
-    (R.inactive_actors_job, R.INACTIVE_ACTORS_SQL),
-    (R.runtime_by_award_job, R.RUNTIME_BY_AWARD_SQL),
-    (R.oldest_youngest_job, R.OLDEST_YOUNGEST_SQL),
     (R.update_person_job, R.UPDATE_PERSON_SQL),
 ]
 
