@@ -2,20 +2,18 @@
 
 Rules, shared by every document query:
 
-* a line that is not a JSON object (truncated, an array, a bare value) is not a
-  document; ``json_object_keys`` is null exactly for those lines, and they go
-  to quarantine;
-* a field holds a value only when present, not null and of its type: an
-  explicit schema makes Spark's JSON reader return null for ``"1990"`` in an
-  integer field while keeping the rest of the document;
+* a line that is not exactly one JSON object (truncated, an array, a bare value,
+  text after the object, single quotes) is not a document and goes to quarantine;
+* a field holds a value only when present, not null and of its type: ``"1990"`` in
+  an integer field and ``12`` in a text field are null, and the rest of the
+  document stays;
 * key presence that a typed read cannot see (``earnings_rank: null`` against an
   absent key) is taken from the object's key list;
-* a credit list given as one object counts as a one-element list: the list is
-  first captured as raw JSON text, and an array schema read of a single object
-  yields a one-element array.
+* a credit list given as one object counts as a one-element list, and elements
+  of a list that are not objects are passed over.
 
-Every expression here runs in the JVM; each line is tokenised twice (key list
-and typed read) plus once per credit list.
+Every expression here runs in the JVM.  The strict check and the types of text
+fields come from a variant of each line, the values from Spark's typed reader.
 """
 
 from __future__ import annotations
@@ -36,23 +34,46 @@ PEOPLE_DOCUMENT_SCHEMA = "_id string, name string, dob date, has_dob boolean, po
 AWARD_DOCUMENT_SCHEMA = f"_id string, year int, type string, movie {CREDIT}, person {CREDIT}"
 
 _MOVIE_READ = "_id string, name string, year int, rating string, runtime int, genre string, earnings_rank int, actors string, directors string"
-_PEOPLE_READ = "_id string, name string, dob string, pob string"
-_AWARD_READ = f"_id string, year int, type string, movie {CREDIT}, person {CREDIT}"
+_AWARD_READ = "_id string, year int, type string, movie string, person string"
 
 
-def is_object(doc: Column) -> Column:
-    """True when the text is one JSON object."""
-    return F.json_object_keys(doc).isNotNull()
+def parsed_line(doc: Column) -> Column:
+    """A two-element variant array of the line and 0, null when the line is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), doc, F.lit(",0]")))
+
+
+def type_at(value: Column, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+
+
+def is_object(parsed: Column) -> Column:
+    """True when a parsed line is one JSON object."""
+    single = F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.coalesce(type_at(parsed, "$[0]").startswith("OBJECT") & single, F.lit(False))
+
+
+def text_at(value: Column, path: str) -> Column:
+    """The text at ``path``, null when the value there is of another type."""
+    return F.when(type_at(value, path) == "STRING", F.try_variant_get(value, path, "string"))
+
+
+def credit(raw: Column) -> Column:
+    """Raw JSON text of one object as ``struct<id,name>``; null for anything else."""
+    value = F.try_parse_json(raw)
+    fields = F.struct(text_at(value, "$.id").alias("id"), text_at(value, "$.name").alias("name"))
+    return F.when(type_at(value, "$").startswith("OBJECT"), fields)
 
 
 def credit_list(raw: Column) -> Column:
     """Raw JSON text of a credit list (array or single object) as ``array<struct<id,name>>``; never null."""
-    return F.coalesce(F.from_json(raw, CREDITS), F.array().cast(CREDITS))
+    elements = F.when(raw.startswith("{"), F.array(raw)).otherwise(F.from_json(raw, "array<string>"))
+    credits = F.filter(F.transform(elements, credit), lambda element: element.isNotNull())
+    return F.coalesce(credits, F.array().cast(CREDITS))
 
 
 def iso_date(text: Column) -> Column:
     """A ``YYYY-MM-DD`` text as a date; anything else (or an impossible date) is null."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def read_document_lines(spark, path: str) -> DataFrame:
@@ -61,14 +82,19 @@ def read_document_lines(spark, path: str) -> DataFrame:
 
 
 def documents(lines: DataFrame, column: str = "doc") -> DataFrame:
-    """Lines that are JSON objects, with their top-level key list as ``_keys`` (computed once)."""
-    keyed = with_once(lines.select(column), "_keys", F.json_object_keys(F.col(column)))
-    return keyed.where(F.col("_keys").isNotNull())
+    """Lines that are JSON objects, with the parsed line as ``_v`` and its keys as ``_keys``, each computed once."""
+    parsed = with_once(lines.select(column), "_v", parsed_line(F.col(column))).where(is_object(F.col("_v")))
+    return with_once(parsed, "_keys", F.json_object_keys(F.col(column)))
 
 
 def not_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
     """Lines that are not JSON objects, for quarantine."""
-    return lines.where(~F.coalesce(is_object(F.col(column)), F.lit(False))).select(F.col(column).alias("doc"))
+    parsed = with_once(lines.select(column), "_v", parsed_line(F.col(column)))
+    return parsed.where(~is_object(F.col("_v"))).select(F.col(column).alias("doc"))
+
+
+def _texts(*names: str) -> list[Column]:
+    return [text_at(F.col("_v"), f"$[0].{name}").alias(name) for name in names]
 
 
 def _parsed(lines: DataFrame, schema: str, column: str) -> DataFrame:
@@ -80,7 +106,7 @@ def parse_movie_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
     """One typed row per movie document; credit lists are never null."""
     parsed = _parsed(lines, _MOVIE_READ, column)
     return parsed.select(
-        "p._id", "p.name", "p.year", "p.rating", "p.runtime", "p.genre", "p.earnings_rank",
+        *_texts("_id", "name"), "p.year", *_texts("rating"), "p.runtime", *_texts("genre"), "p.earnings_rank",
         F.array_contains("_keys", "earnings_rank").alias("has_earnings_rank"),
         credit_list(F.col("p.actors")).alias("actors"),
         credit_list(F.col("p.directors")).alias("directors"),
@@ -89,13 +115,17 @@ def parse_movie_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
 
 def parse_people_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
     """One typed row per people document; ``dob`` only from a valid ``YYYY-MM-DD`` text."""
-    parsed = _parsed(lines, _PEOPLE_READ, column)
+    parsed = documents(lines, column)
     return parsed.select(
-        "p._id", "p.name", iso_date(F.col("p.dob")).alias("dob"), F.array_contains("_keys", "dob").alias("has_dob"), "p.pob"
+        *_texts("_id", "name"), iso_date(text_at(F.col("_v"), "$[0].dob")).alias("dob"),
+        F.array_contains("_keys", "dob").alias("has_dob"), *_texts("pob"),
     )
 
 
 def parse_award_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
     """One typed row per award document, with ``movie`` and ``person`` as nested structs."""
     parsed = _parsed(lines, _AWARD_READ, column)
-    return parsed.select("p._id", "p.year", "p.type", "p.movie", "p.person")
+    return parsed.select(
+        *_texts("_id"), "p.year", *_texts("type"),
+        credit(F.col("p.movie")).alias("movie"), credit(F.col("p.person")).alias("person"),
+    )

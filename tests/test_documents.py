@@ -110,3 +110,23 @@ def test_json_lines_file_source(spark, sf0001, scratch):
     from_file = parse_movie_documents(read_document_lines(spark, path))
     from_table = parse_movie_documents(spark.read.parquet(f"{sf0001}/movie_json.parquet"))
     assert_same_bag(rows_of(from_file), rows_of(from_table))
+
+
+def test_only_values_of_their_type_in_whole_objects(spark):
+    from reelhouse.sources.documents import not_documents, parse_award_documents, parse_movie_documents
+
+    # Made-up lines, several of them deliberately broken.
+    good = [
+        '{"_id":"1","name":12,"rating":{"x":1},"genre":true,"year":"1990","runtime":90}',
+        '{"_id":"2","name":"A","actors":["x",{"id":"P1","name":"B"},7,{"id":3,"name":"C"}],"directors":{"id":"P2","name":"D"}} ',
+    ]
+    bad = ['{"_id":"6"} junk', "{'_id':'7'}", '{"_id":"8"},{"_id":"9"}', "[1]", "3", "", '{"_id":']
+    lines = spark.createDataFrame([(text,) for text in good + bad], "doc string")
+    found = {row._id: row for row in parse_movie_documents(lines).collect()}
+    assert set(found) == {"1", "2"}
+    assert (found["1"].name, found["1"].rating, found["1"].genre, found["1"].year, found["1"].runtime) == (None, None, None, None, 90)
+    assert [tuple(c) for c in found["2"].actors] == [("P1", "B"), (None, "C")] and [tuple(c) for c in found["2"].directors] == [("P2", "D")]
+    assert sorted(row.doc for row in not_documents(lines).collect()) == sorted(bad)
+    award = spark.createDataFrame([('{"_id":"1","year":2000,"type":"T","movie":{"id":"M1","name":"N"},"person":"x"}',)], "doc string")
+    row = parse_award_documents(award).first()
+    assert (row.year, row.type, tuple(row.movie), row.person) == (2000, "T", ("M1", "N"), None)
