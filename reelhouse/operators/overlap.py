@@ -47,7 +47,7 @@ def pairs_sharing_at_least(members: DataFrame, node: str, group: str, k: int) ->
     prefix = ranked.select("n", "g", "rank", "deg")
     for _ in range(k - 1):
         last = prefix.groupBy("n").agg(F.max("rank").alias("rank"))
-        prefix = prefix.join(last, ["n", "rank"], "left_anti")
+        prefix = prefix.join(last, ["n", "rank"], "left_anti").checkpoint()  # else each step doubles the plan
 
     left = prefix.select(F.col("n").alias("a"), "g", F.col("deg").alias("deg_a"))
     right = prefix.select(F.col("n").alias("b"), "g", F.col("deg").alias("deg_b"))
