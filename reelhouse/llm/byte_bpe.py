@@ -12,8 +12,9 @@ time, except for pairs whose merged token is part of a token of lower rank; of
 those, a step contracts the leftmost only.
 
 A text is first cut into words by the split pattern.  Most words occur many
-times, so a task keeps the codes of words it has met, starts afresh when it holds
-``MEMORY_WORDS``, and asks DuckDB only for new ones.
+times, so a task keeps the codes of words it has met and asks DuckDB only for new
+ones.  When it holds more than ``MEMORY_WORDS``, it forgets those that the rows at
+hand do not use.
 
 Null texts are empty.  No special tokens are recognised.  Repeated rows are
 encoded alike.
@@ -47,39 +48,43 @@ WORD = regex.compile(
 
 # A pair's rank and place are one number, so that the smallest is the leftmost of the lowest rank.
 MERGE_SQL = """
-WITH RECURSIVE parts(word, pos, token, size, step) AS (
-    SELECT word, pos, token, 1, 0 FROM letters
+WITH RECURSIVE parts(word, pos, token, size, done) AS (
+    SELECT word, pos, token, 1, false FROM letters
     UNION ALL
     (
-        WITH pairs AS MATERIALIZED (
-            SELECT p.word, p.pos, q.pos AS after, q.size, m.merged, m.alone
-            FROM parts p
-            JOIN parts q ON q.pos = p.pos + p.size AND q.word = p.word
+        WITH live AS MATERIALIZED (SELECT * FROM parts WHERE NOT done),
+        pairs AS MATERIALIZED (
+            SELECT p.word, p.pos, q.pos AS after, q.size, m.merged, m.alone, p.token = q.token AS twins
+            FROM live p
+            JOIN live q ON q.pos = p.pos + p.size
             JOIN merges m ON m.pair = p.token * 4294967296 + q.token
+            WHERE q.word = p.word
         ),
         lowest AS MATERIALIZED (SELECT word, min(merged * 4294967296 + pos) AS first FROM pairs GROUP BY word),
-        found AS (
-            SELECT p.*, row_number() OVER places AS place, p.pos IS DISTINCT FROM lag(after) OVER places AS opens
-            FROM pairs p JOIN lowest l ON l.word = p.word AND l.first // 4294967296 = p.merged
-            WHERE NOT alone OR p.pos = l.first % 4294967296
-            WINDOW places AS (ORDER BY p.pos)
+        chosen AS MATERIALIZED (
+            SELECT p.* FROM pairs p JOIN lowest l ON l.word = p.word
+            WHERE l.first // 4294967296 = p.merged AND (NOT alone OR p.pos = l.first % 4294967296)
         ),
-        runs AS (SELECT *, max(CASE WHEN opens THEN place END) OVER (ORDER BY pos) AS opened FROM found),
-        contracted AS MATERIALIZED (SELECT pos, after, size, merged FROM runs WHERE (place - opened) % 2 = 0)
-        SELECT p.word, p.pos, coalesce(c.merged, p.token), p.size + coalesce(c.size, 0), p.step + 1
-        FROM parts p
-        SEMI JOIN lowest l ON l.word = p.word
+        -- Only pairs of one token with itself can overlap: of each unbroken run, every other pair is contracted.
+        placed AS (
+            SELECT *, row_number() OVER places AS place, pos IS DISTINCT FROM lag(after) OVER places AS opens
+            FROM chosen WHERE twins WINDOW places AS (ORDER BY pos)
+        ),
+        runs AS (SELECT *, max(CASE WHEN opens THEN place END) OVER (ORDER BY pos) AS opened FROM placed),
+        contracted AS MATERIALIZED (
+            SELECT pos, after, size, merged FROM chosen WHERE NOT twins
+            UNION ALL
+            SELECT pos, after, size, merged FROM runs WHERE (place - opened) % 2 = 0
+        )
+        SELECT p.word, p.pos, coalesce(c.merged, p.token), p.size + coalesce(c.size, 0), l.word IS NULL
+        FROM live p
+        LEFT JOIN lowest l ON l.word = p.word
         LEFT JOIN contracted c ON c.pos = p.pos
-        ANTI JOIN contracted gone ON gone.after = p.pos
+        WHERE p.pos NOT IN (SELECT after FROM contracted)
     )
 )
 SELECT word, unhex(string_agg(id_hex, '')) AS ids, unhex(string_agg(text_hex, '')) AS bytes
-FROM (
-    SELECT word, id_hex, text_hex
-    FROM parts JOIN (SELECT word, max(step) AS step FROM parts GROUP BY word) USING (word, step)
-    JOIN vocabulary v ON v.token = parts.token
-    ORDER BY pos
-)
+FROM (SELECT word, id_hex, text_hex FROM parts JOIN vocabulary USING (token) WHERE done ORDER BY pos)
 GROUP BY word
 """
 
@@ -125,8 +130,8 @@ class WordCoder:
             self.database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
             self.database.unregister("given")
 
-    def merge(self, words: list[str]) -> dict[str, tuple[bytes, bytes]]:
-        """The ids, as little-endian 32-bit numbers, and the decoded bytes of each word."""
+    def merge(self, words: list[str]) -> None:
+        """Keep the ids, as little-endian 32-bit numbers, and the decoded bytes of each word."""
         data = [word.encode() for word in words]
         sizes = np.fromiter(map(len, data), np.int64, len(data))
         number = np.repeat(np.arange(len(data)), sizes)
@@ -140,24 +145,31 @@ class WordCoder:
         self.database.register("letters", letters)
         rows = self.database.execute(MERGE_SQL).fetchall()
         self.database.unregister("letters")
-        return {words[word]: (ids, text) for word, ids, text in rows}
+        for word, ids, text in rows:
+            self.ids[words[word]], self.bytes[words[word]] = ids, text
+
+    def learn(self, chunks: set[str]) -> None:
+        """Keep the codes of new chunks and of the words in them."""
+        parts = {chunk: WORD.findall(chunk) for chunk in chunks}
+        words = list(set().union(*parts.values()).difference(self.ids))
+        for i in range(0, len(words), MERGED_AT_ONCE):
+            self.merge(words[i : i + MERGED_AT_ONCE])
+        for chunk, words in parts.items():
+            if len(words) > 1:
+                self.ids[chunk] = b"".join([self.ids[word] for word in words])
+                self.bytes[chunk] = b"".join([self.bytes[word] for word in words])
 
     def code(self, values: list[str]) -> list[tuple[bytes, bytes]]:
         """The ids and the decoded bytes of each text."""
         chunks = [CHUNK.findall(value) for value in values]
-        new = set().union(*chunks).difference(self.ids)
-        if len(self.ids) + len(new) > MEMORY_WORDS:
-            self.ids, self.bytes = {}, {}
-            new = set().union(*chunks)
+        met = set().union(*chunks)
+        if len(self.ids) > MEMORY_WORDS:
+            known = met.intersection(self.ids)
+            self.ids = {chunk: self.ids[chunk] for chunk in known}
+            self.bytes = {chunk: self.bytes[chunk] for chunk in known}
+        new = met.difference(self.ids)
         if new:
-            parts = {chunk: WORD.findall(chunk) for chunk in new}
-            words = list(set().union(*parts.values()))
-            codes = {}
-            for i in range(0, len(words), MERGED_AT_ONCE):
-                codes |= self.merge(words[i : i + MERGED_AT_ONCE])
-            for chunk, words in parts.items():
-                self.ids[chunk] = b"".join([codes[word][0] for word in words])
-                self.bytes[chunk] = b"".join([codes[word][1] for word in words])
+            self.learn(new)
         ids, text = self.ids.__getitem__, self.bytes.__getitem__
         return [(b"".join(map(ids, some)), b"".join(map(text, some))) for some in chunks]
 
