@@ -10,7 +10,9 @@ without a master it runs locally), runs the job, and either shows the first
 rows or writes the result as Parquet to ``--out`` (which must not exist).
 ``insert`` appends a Parquet batch of ``(seq, vals)`` requests to the keyed
 Parquet table (id, code CHAR(3), label VARCHAR(10), score), never overwriting
-a key; accepted rows are staged and rejects quarantined under ``--work``.
+a key; decisions are staged and rejects quarantined under ``--work``, and a
+stopped insert resumes when run again with the same folder.  ``--columns`` and
+``--key`` describe a table of another layout, with or without a key.
 """
 
 from __future__ import annotations
@@ -61,15 +63,20 @@ def main(argv: list[str] | None = None) -> int:
     ins = sub.add_parser("insert", help="append insert requests to a keyed Parquet table")
     ins.add_argument("table", help="the keyed Parquet table to append to")
     ins.add_argument("batch", help="Parquet requests with seq and vals columns")
-    ins.add_argument("--work", required=True, help="new folder for staged rows and the quarantine")
+    ins.add_argument("--work", required=True, help="folder of this insert, for staged rows and the quarantine")
+    ins.add_argument("--columns", help="the table's layout, such as 'id INTEGER, name VARCHAR(20)'")
+    ins.add_argument("--key", help="the key column of --columns; without it every valid row is appended")
     args = parser.parse_args(argv)
 
     if args.command == "insert":
-        from reelhouse.operators.table_writes import insert_unique
+        from reelhouse.operators.table_writes import STORED_ROWS_SPEC, TableSpec, insert_unique
 
+        if args.key and not args.columns:
+            parser.error("--key needs --columns")
+        spec = TableSpec.of(args.columns, args.key) if args.columns else STORED_ROWS_SPEC
         spark = SparkSession.builder.appName("reelhouse-insert").getOrCreate()
         batch = spark.read.parquet(args.batch)
-        counts = insert_unique(spark, args.table, batch, f"{args.work}/staging", f"{args.work}/quarantine")
+        counts = insert_unique(spark, args.table, batch, f"{args.work}/staging", f"{args.work}/quarantine", spec)
         print(f"requests {counts['requests']}, accepted {counts['accepted']}, rejected {counts['rejected']}")
         return 0
 

@@ -9,7 +9,7 @@ Python reducer.  A reducer sees a whole group in one task, so for keys that
 may be hot, pass a ``combiner``: an
 associative function that folds a partial list of values into one value of the
 same type.  The combiner first runs inside every input partition (as a Hadoop
-combiner would), so each key reaches the reducer with at most one value per
+combiner would), so a hot key reaches the reducer with a few values per
 partition, whatever its share of the data.
 
 Use these only for logic that built-in expressions cannot state; the
@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# A partition's combined values are passed on when they belong to so many keys, which bounds its memory.
+HELD_KEYS = 100_000
+
+
 def _schema(spec: StructType | str, df: DataFrame) -> StructType:
     if isinstance(spec, StructType):
         return spec
@@ -54,6 +58,9 @@ def _combine_partition(key: str, value: str, combiner: Callable[[object, list],
                 seen = partial.get(k)
                 batch_value = combiner(k, list(vals))
                 partial[k] = batch_value if seen is None else combiner(k, [seen, batch_value])
+            if len(partial) >= HELD_KEYS:
+                yield pd.DataFrame({key: list(partial.keys()), value: list(partial.values())})
+                partial = {}
         if partial:
             yield pd.DataFrame({key: list(partial.keys()), value: list(partial.values())})
 
@@ -91,19 +98,21 @@ def group_reduce(
         return rows
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+        held: list[pd.DataFrame] = []  # the parts so far of the group that the next batch may continue
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
             last = pdf[key].iloc[-1]
             tail = pdf[key].isna() if pd.isna(last) else pdf[key] == last
-            carry = pdf[tail]
-            done = pdf[~tail]
+            before = held[-1][key].iloc[-1] if held else None
+            if held and (before == last or (pd.isna(before) and pd.isna(last))):
+                held.append(pdf)
+                continue
+            done = pd.concat([*held, pdf[~tail]], ignore_index=True)
+            held = [pdf[tail]]
             if not done.empty:
                 yield pd.DataFrame.from_records(reduce_groups(done), columns=names)
-        if carry is not None and not carry.empty:
-            yield pd.DataFrame.from_records(reduce_groups(carry), columns=names)
+        if held:
+            yield pd.DataFrame.from_records(reduce_groups(pd.concat(held, ignore_index=True)), columns=names)
 
     return grouped.mapInPandas(run, out_schema)

@@ -10,10 +10,10 @@ DataFrame plans:
 * ``validate_requests`` turns positional text values into typed columns with
   the keyed table's widths and a reject reason.  ``insert_unique`` keeps, per
   key, the first valid request (smallest sequence number) whose key is not
-  already stored; everything else is rejected.  Accepted rows and rejects are
-  staged to files before the append, so re-evaluating the plan after the
-  append cannot mistake the new rows for duplicates, and a rerun of the same
-  batch adds nothing because every key it carries is then stored.
+  already stored; everything else is rejected.  The decisions are written to
+  files before the append, so re-evaluating the plan after the append cannot
+  mistake the new rows for duplicates, and a rerun of the same batch adds
+  nothing because every key it carries is then stored.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.streaming.sinks import write_batch_once
+
 # Text forms accepted for numeric columns: an integer key is an optional '-'
 # and 1-18 ASCII digits (always fits a bigint); a REAL value is an optional
 # sign, digits, and an optional '.' followed by digits.
@@ -76,6 +78,19 @@ class TableSpec:
     columns: tuple[ColumnSpec, ...]
     key: str | None
 
+    @classmethod
+    def of(cls, columns: str, key: str | None = None) -> TableSpec:
+        """A layout written like ``id INTEGER, code CHAR(3), label VARCHAR(10), score REAL``."""
+        specs = []
+        for column in columns.split(","):
+            parts = re.fullmatch(r"\s*(\w+)\s+(INTEGER|REAL|CHAR|VARCHAR)\s*(?:\(\s*([0-9]+)\s*\))?\s*", column, re.I)
+            if not parts or (parts[2].upper() == "CHAR" and not parts[3]):
+                raise ValueError(f"not a column: {column!r}")
+            specs.append(ColumnSpec(parts[1], parts[2].upper(), int(parts[3]) if parts[3] else None))
+        if key is not None and key not in [spec.name for spec in specs]:
+            raise ValueError(f"no column {key!r} for the key")
+        return cls(tuple(specs), key)
+
     @property
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
@@ -148,23 +163,22 @@ def validate_requests(batch: DataFrame, spec: TableSpec = STORED_ROWS_SPEC, valu
     return checked.select(*out, "reason")
 
 
-def split_unique(stored: DataFrame, checked: DataFrame, spec: TableSpec = STORED_ROWS_SPEC,
-                 order: str = "seq") -> tuple[DataFrame, DataFrame]:
-    """Split validated requests into (accepted rows, rejected ``(order, reason)`` rows).
+def decide_requests(stored: DataFrame, batch: DataFrame, spec: TableSpec = STORED_ROWS_SPEC, values: str = "vals",
+                    order: str = "seq") -> DataFrame:
+    """``batch`` as ``(order, values, converted columns, reason)``; ``reason`` is null for accepted requests.
 
     Per key, the valid request with the smallest ``order`` wins unless the key is
-    already stored.  The winning row comes from a grouped ``min_by``, which
-    combines partially before the shuffle, so a key repeated in a third of the
-    batch still costs one row per task.
+    already stored.  The winner comes from a grouped minimum, which combines
+    partially before the shuffle, so a key repeated in a third of the batch still
+    costs one row per task.  Without a key, every valid request is accepted.
     """
-    key = spec.key
-    valid = checked.where(F.col("reason").isNull())
-    cols = [order, *spec.names]
-    firsts = valid.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("w")).select("w.*")
-    accepted = firsts.join(stored.select(key), key, "left_anti").select(*cols)
-    duplicates = valid.join(accepted.select(order), order, "left_anti").select(order, F.lit("duplicate_key").alias("reason"))
-    invalid = checked.where(F.col("reason").isNotNull()).select(order, "reason")
-    return accepted, invalid.unionByName(duplicates)
+    checked = validate_requests(batch, spec, values, keep=(order, values))
+    if spec.key is None:
+        return checked
+    firsts = checked.where(F.col("reason").isNull()).groupBy(spec.key).agg(F.min(order).alias(order))
+    winners = firsts.join(stored.select(spec.key), spec.key, "left_anti").select(order, F.lit(True).alias("wins"))
+    reason = F.coalesce("reason", F.when(F.col("wins").isNull(), F.lit("duplicate_key")))
+    return checked.join(winners, order, "left").withColumn("reason", reason).drop("wins")
 
 
 def insert_unique(
@@ -179,19 +193,21 @@ def insert_unique(
 ) -> dict[str, int]:
     """Append the batch's accepted rows to the Parquet table at ``table_path``.
 
-    ``staging`` and ``quarantine`` must be new folders.  Rejects are written to
-    ``quarantine`` as ``(order, values, reason)``.  Returns the counts of
-    requests, accepted and rejected rows (accepted + rejected == requests).
+    The decision on every request is written to ``staging`` first, and accepted
+    rows and rejects, ``(order, values, reason)`` in ``quarantine``, both follow
+    from it.  A stopped insert can run again with the same folders: it keeps its
+    decision and appends only keys that are not stored yet.  A table without a
+    key cannot tell which rows it has, so there the rerun is refused.  Returns the
+    counts of requests, accepted and rejected rows (accepted + rejected == requests).
     """
     stored = spark.read.schema(spec.ddl).parquet(table_path)
-    checked = validate_requests(batch, spec, values, keep=(order,))
-    accepted, rejected = split_unique(stored, checked, spec, order)
-    accepted.select(order, *spec.names).write.mode("errorifexists").parquet(f"{staging}/accepted")
-    rejected.join(batch.select(order, values), order).select(order, values, "reason").write.mode(
-        "errorifexists"
-    ).parquet(quarantine)
-    staged = spark.read.parquet(f"{staging}/accepted")
-    staged.select(*spec.names).write.mode("append").parquet(table_path)
-    n_acc = spark.read.parquet(f"{staging}/accepted").count()
-    n_rej = spark.read.parquet(quarantine).count()
-    return {"requests": n_acc + n_rej, "accepted": n_acc, "rejected": n_rej}
+    first_run = write_batch_once(decide_requests(stored, batch, spec, values, order), staging, 0)
+    if spec.key is None and not first_run:
+        raise ValueError(f"{staging} holds an earlier insert, and the table has no key to show whether it was appended")
+    decided = spark.read.parquet(f"{staging.rstrip('/')}/batch_id=0")
+    accepted = decided.where(F.col("reason").isNull()).select(*spec.names)
+    write_batch_once(decided.where(F.col("reason").isNotNull()).select(order, values, "reason"), quarantine, 0)
+    missing = accepted if first_run else accepted.join(stored.select(spec.key), spec.key, "left_anti").select(*spec.names)
+    missing.write.mode("append").parquet(table_path)
+    requests, n_accepted = decided.agg(F.count(F.lit(1)), F.count_if(F.col("reason").isNull())).first()
+    return {"requests": requests, "accepted": n_accepted, "rejected": requests - n_accepted}

@@ -29,3 +29,14 @@ def test_insert_command(spark, scratch, capsys):
     assert main(["insert", table, f"{scratch}/batch", "--work", f"{scratch}/work"]) == 0
     assert "requests 2, accepted 1, rejected 1" in capsys.readouterr().out
     assert spark.read.parquet(table).count() == 2
+
+
+def test_insert_command_with_another_layout(spark, scratch, capsys):
+    table = f"{scratch}/people"
+    spark.createDataFrame([("P1", 30)], "name string, age bigint").write.parquet(table)
+    # Made-up insert requests: one new key, one clash with the stored key.
+    spark.createDataFrame([(1, ["P2", "41"]), (2, ["P1", "5"])], "seq bigint, vals array<string>").write.parquet(f"{scratch}/batch")
+    layout = ["--columns", "name VARCHAR(5), age INTEGER", "--key", "name"]
+    assert main(["insert", table, f"{scratch}/batch", "--work", f"{scratch}/work", *layout]) == 0
+    assert "requests 2, accepted 1, rejected 1" in capsys.readouterr().out
+    assert sorted(map(tuple, spark.read.parquet(table).collect())) == [("P1", 30), ("P2", 41)]

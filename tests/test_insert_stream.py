@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from reelhouse.operators.table_writes import split_unique, validate_requests
+from reelhouse.operators.table_writes import decide_requests
 from reelhouse.streaming import inserts as I
 from tests.conftest import assert_same_bag, rows_of
 
@@ -15,7 +15,7 @@ from tests.conftest import assert_same_bag, rows_of
 def _batch_answer(spark, folder):
     stored = spark.read.parquet(f"{folder}/stored_rows.parquet")
     batch = spark.read.parquet(f"{folder}/insert_batch.parquet")
-    accepted, _ = split_unique(stored, validate_requests(batch))
+    accepted = decide_requests(stored, batch).where("reason IS NULL")
     return rows_of(stored.unionByName(accepted.select(*stored.columns)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.operators.table_writes import insert_unique, validate_requests
+from reelhouse.operators.table_writes import TableSpec, insert_unique, validate_requests
 from reelhouse.plans import keyed as K
 from tests.conftest import assert_same_bag, duck_rows, rows_of
 
@@ -77,3 +77,39 @@ def test_insert_on_shared_batch_keeps_first_seq(spark, sf001, scratch):
     assert counts["requests"] == batch.count()
     after = spark.read.parquet(table)
     assert after.count() == after.select("id").distinct().count()
+
+
+def test_stopped_insert_resumes_in_its_folders(spark, scratch):
+    table, folders = f"{scratch}/table", (f"{scratch}/stage", f"{scratch}/q")
+    ddl = "id bigint, code string, label string, score double"
+    spark.createDataFrame([(1, "a  ", "x", 1.0)], ddl).write.parquet(table)
+    # Made-up insert requests.
+    batch = spark.createDataFrame([(1, ["2", "b", "y", "2"]), (2, ["1", "c", "z", "3"])], "seq bigint, vals array<string>")
+    first = insert_unique(spark, table, batch, *folders)
+    assert insert_unique(spark, table, batch, *folders) == first == {"requests": 2, "accepted": 1, "rejected": 1}
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == [1, 2]
+    # A copy of the table as it was before the append: the kept decision is applied to it.
+    lost = f"{scratch}/lost"
+    spark.createDataFrame([(1, "a  ", "x", 1.0)], ddl).write.parquet(lost)
+    insert_unique(spark, lost, batch, *folders)
+    assert sorted(r.id for r in spark.read.parquet(lost).collect()) == [1, 2]
+
+
+def test_insert_without_a_key_appends_every_valid_row(spark, scratch):
+    table, spec = f"{scratch}/notes", TableSpec.of("n INTEGER, note VARCHAR(3)")
+    spark.createDataFrame([(1, "old")], spec.ddl).write.parquet(table)
+    # Made-up insert requests: a repeated value, a null, and one that is not a number.
+    rows = [(1, ["1", "newer"]), (2, ["1", "new"]), (3, [None, None]), (4, ["x", "y"])]
+    batch = spark.createDataFrame(rows, "seq bigint, vals array<string>")
+    counts = insert_unique(spark, table, batch, f"{scratch}/stage", f"{scratch}/q", spec)
+    assert counts == {"requests": 4, "accepted": 3, "rejected": 1}
+    assert sorted(rows_of(spark.read.parquet(table)), key=str) == [(1, "new"), (1, "new"), (1, "old"), (None, None)]
+    with pytest.raises(ValueError, match="no key"):
+        insert_unique(spark, table, batch, f"{scratch}/stage", f"{scratch}/q", spec)
+
+
+def test_layouts_are_read_strictly():
+    assert TableSpec.of("id integer, code CHAR(3)", "id").ddl == "id bigint, code string"
+    for columns, key in [("id BLOB", None), ("code CHAR", None), ("id INTEGER", "other")]:
+        with pytest.raises(ValueError):
+            TableSpec.of(columns, key)
