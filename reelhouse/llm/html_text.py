@@ -1,10 +1,16 @@
 """Extract the main text of web pages.
 
 The standard library's parser streams a page's events into blocks, the texts
-between block-level tags.  Elements that never hold the main text are left out as
-they stream by: scripts and styles, menus, page headers, footers, sidebars,
-forms, and elements whose role, class or id says that they are adverts, notices
-or reader comments.
+between block-level tags.  Elements without running text, such as scripts, styles
+and the controls of forms, are left out as they stream by.  So are the likely
+surroundings of the main text: menus, page headers, footers, sidebars, forms, and
+elements whose role, class or id says that they are adverts, notices or reader
+comments.
+
+Such a name can also stand on a wrapper of the whole page, as in a form around the
+body or ``class="has-sidebar"``.  An element that holds the page's main element, its
+chief article or most of its text is therefore read like any other.  Text in links
+and in reader comments does not count for this.
 
 The other blocks are judged together.  A block's text-to-tag ratio is its number
 of characters for each tag in it.  The ratios are smoothed over neighbouring
@@ -21,6 +27,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +40,10 @@ INLINE = set(
     "sub sup time tt u var wbr".split()
 )
 CLOSED_BY_THEMSELVES = set("p li dt dd tr td th option".split())
-# Elements that are never part of the main text.
-LEFT_OUT = set(
-    "script style noscript template title nav footer aside form button select textarea iframe svg canvas object dialog menu".split()
-)
+# Elements without running text.
+TEXTLESS = set("script style noscript template title button select textarea iframe svg canvas object".split())
+# Elements that surround the main text.
+LEFT_OUT = set("nav footer aside form dialog menu".split())
 LEFT_OUT_ROLES = set("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar toolbar".split())
 # Words of class and id attributes that mark adverts, notices, menus and comments.
 LEFT_OUT_NAMES = set(
@@ -44,14 +51,36 @@ LEFT_OUT_NAMES = set(
     "disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion "
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Labels of reader comments; class="comments-open" only says that there can be some.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|reply|replies|disqus)(?![a-z]|[-_](?:open|closed|on|off)\b)")
 CONTAINERS = set("body div section td".split())
 
 
+class Span(NamedTuple):
+    """An element: its place among the start tags, those up to its end, and its characters outside links."""
+
+    tag: str
+    first: int
+    last: int
+    chars: int
+
+    def holds(self, other: Span) -> bool:
+        return self.first <= other.first and other.last <= self.last
+
+
 class Blocks(HTMLParser):
-    """Collects a page's blocks: text, number of tags, and region."""
+    """Collects a page's blocks: text, number of tags, and region.
 
-    def __init__(self) -> None:
+    ``wrappers`` are the places among the start tags of elements to read whatever their names say.
+    """
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        self.started = self.chars = self.uncounted = 0
+        self.starts: list[tuple[int, int, bool, bool]] = []
+        self.surroundings: list[Span] = []
+        self.bodies: list[Span] = []
         self.open: list[str] = []
         self.regions = [0]
         self.articles = 0
@@ -67,8 +96,7 @@ class Blocks(HTMLParser):
             self.blocks.append((text, self.tags, self.regions[-1]))
         self.parts, self.tags = [], 1
 
-    def left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        values = {name: (value or "").lower() for name, value in attrs}
+    def left_out(self, tag: str, values: dict[str, str]) -> bool:
         names = set(re.split(r"[^a-z]+", f"{values.get('class', '')} {values.get('id', '')}"))
         return (
             tag in LEFT_OUT
@@ -92,7 +120,13 @@ class Blocks(HTMLParser):
             self.handle_data(" ")
         if tag in VOID:
             return
-        if self.skipped_from is None and self.left_out(tag, attrs):
+        values = {name: (value or "").lower() for name, value in attrs}
+        left_out = tag not in TEXTLESS and self.left_out(tag, values)
+        uncounted = tag in TEXTLESS or tag == "a" or left_out and any(COMMENTS.search(values.get(name, "")) for name in ("class", "id"))
+        self.started += 1
+        self.starts.append((self.started, self.chars, left_out, uncounted))
+        self.uncounted += uncounted
+        if self.skipped_from is None and (tag in TEXTLESS or left_out and self.started not in self.wrappers):
             self.skipped_from = len(self.open)
         if tag in ("article", "main"):
             self.articles += 1
@@ -112,6 +146,13 @@ class Blocks(HTMLParser):
         """Closes the innermost open ``tag`` and all that is open in it."""
         while self.open:
             last = self.open.pop()
+            first, before, left_out, uncounted = self.starts.pop()
+            self.uncounted -= uncounted
+            span = Span(last, first, self.started, self.chars - before)
+            if left_out:
+                self.surroundings.append(span)
+            if last in ("article", "main") and span.chars:
+                self.bodies.append(span)
             if self.skipped_from is None and last not in INLINE:
                 self.end_block()
             self.regions.pop()
@@ -122,9 +163,32 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if not self.uncounted:
+            self.chars += len("".join(data.split()))
         if self.skipped_from is None:
             self.parts.append(data)
 
+    def finish(self) -> None:
+        self.close()
+        self.end_block()
+        while self.open:
+            self.close_to(self.open[-1])
+
+    def misnamed(self) -> frozenset[int]:
+        """Places of the elements that hold the main text although their names speak against it."""
+        mains = [body for body in self.bodies if body.tag == "main"]
+        chief = max((body for body in self.bodies if body.tag == "article"), key=lambda body: body.chars, default=None)
+        found = set()
+        for span in self.surroundings:
+            outside = self.chars - span.chars
+            if (
+                any(span.holds(main) for main in mains)
+                or chief and span.holds(chief) and (span.tag == "form" or chief.chars > outside)
+                or span.chars > outside and all(span.holds(body) for body in mains or [chief] if body)
+            ):
+                found.add(span.first)
+        return frozenset(found)
+
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """``ratios`` under a Gaussian kernel; blocks beyond the page's ends do not count."""
@@ -138,8 +202,11 @@ def main_text(html: str, sigma: float = 1.0, share: float = 0.5) -> str:
     """The blocks of the page's content regions, one on each line."""
     parser = Blocks()
     parser.feed(html)
-    parser.close()
-    parser.end_block()
+    parser.finish()
+    if wrappers := parser.misnamed():
+        parser = Blocks(wrappers)
+        parser.feed(html)
+        parser.finish()
     if not parser.blocks:
         return ""
     ratios = np.array([len(text) / tags for text, tags, _ in parser.blocks])

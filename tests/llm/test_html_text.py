@@ -33,6 +33,27 @@ def test_header_and_parts_inside_an_article():
     assert main_text(page) == "Head\nSome text in a part.\nEnd."
 
 
+@pytest.mark.parametrize("container", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "wrapper", ["form", 'div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'div id="page" class="with-comments no-banner"']
+)
+def test_misnamed_wrappers_are_read(container, wrapper):
+    controls = "<button>Send</button><select><option>Pick one</select><textarea>Write</textarea>"
+    inside = f"{''.join(AROUND)}<{container}>{ARTICLE}</{container}>{controls}{''.join(AROUND)}"
+    assert main_text(f"<body><{wrapper}>{inside}</{wrapper.split()[0]}><footer>The end of it.</footer></body>") == TEXT
+
+
+def test_article_open_for_comments_is_read():
+    assert main_text(f'<body><article class="post comments-open">{ARTICLE}</article>{"".join(AROUND)}</body>') == TEXT
+
+
+def test_long_surroundings_stay_out():
+    long = "<article><p>" + "A reader or another page says a lot. " * 50 + "</p></article>"
+    links = "<nav>" + "<a href=/x>A long menu entry with many words</a>" * 50 + "</nav>"
+    for around in (f'<div id="comments" class="comments-area">{long}</div>', links, f'<aside class="related">{long[:90]}</article></aside>'):
+        assert main_text(f"<body><div>{ARTICLE}</div>{around}</body>") == TEXT
+
+
 def test_link_lists_without_names_go():
     links = "".join(f"<a href=/{i}><span><b>x{i}</b></span></a> " for i in range(9))
     prose = "<p>" + "A sentence of ordinary text. " * 9 + "</p>"
