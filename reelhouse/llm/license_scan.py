@@ -13,7 +13,8 @@ A name that a comment wraps is read from the next lines too.
 
 A file without a statement of its own inherits from the nearest directory at or
 above its own that holds a licence file, by a join of each directory's ancestors
-with the directories of licence files.
+with the directories of licence files.  Where that licence is not known, neither
+is the file's.  A notice file counts only when it states a licence.
 
 Everything is a DataFrame expression.  Equal statements are merged before they
 are compared, and files of one directory before ancestors are joined.
@@ -89,6 +90,7 @@ TEXTS = {
 }
 STATEMENT = r"(?i)licen[cs]e|redistribution|permission is hereby|permission to use|spdx|general public|creative commons|\bCC[ -]BY"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([._-][^/]*)?$"
+NOTICE_FILE = r"(?i)(^|/)notice([._-][^/]*)?$"
 # A licence's name, with its version before or after it.
 CC_TERMS = r"(?:[\W_]*(?:non\W?commercial|share\W?alike|no\W?deriv\w*|\b(?:nc|sa|nd)\b))*"
 NAMED = (
@@ -200,7 +202,8 @@ def license_of_files(
     own = own.groupBy(row).agg(F.min(F.struct((~F.col("whole")).alias("part"), (-F.col("similarity")).alias("order"), "license")).alias("own"))
     own = written(found.drop("statements").join(own, row, "left"), "license-own")
 
-    holders = own.where(F.col("own").isNotNull() & F.col(path).rlike(LICENSE_FILE)).groupBy(directory(F.col(path)).alias("holder")).agg(
+    holds = F.col(path).rlike(LICENSE_FILE) & (F.col("own").isNotNull() | ~F.col(path).rlike(NOTICE_FILE))
+    holders = own.where(holds).groupBy(directory(F.col(path)).alias("holder")).agg(
         F.min("own").alias("given")
     )
     parts = F.split("folder", "/")

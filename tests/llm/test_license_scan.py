@@ -52,3 +52,13 @@ def test_whole_license_files(spark):
     rows = [(f"{name}/LICENSE", mine + " ".join(text.split())) for name, text in TEXTS.items()] + [("own/LICENSE", terms)]
     found = {row.path: row.license for row in license_of_files(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert found == {f"{name}/LICENSE": name for name in TEXTS} | {"own/LICENSE": None}
+
+
+def test_unknown_license_hides_those_above(spark):
+    rows = [
+        ("LICENSE", "Released under the MIT License"), ("a.c", "code"), ("third_party/x/LICENSE", "All rights reserved by Example Ltd."),
+        ("third_party/x/b.c", "code"), ("third_party/x/deep/c.c", "code"), ("third_party/y/NOTICE", "With parts by A. Person"), ("third_party/y/d.c", ""),
+    ]
+    found = {row.path: row.license for row in license_of_files(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {path for path, license in found.items() if license is None} == {path for path, _ in rows if path.startswith("third_party/x/")}
+    assert {license for license in found.values() if license} == {"MIT"}
