@@ -6,11 +6,11 @@ subdomains, and the longest fitting rule decides.
 Other URLs are judged by their host's place in the link graph.  Trust starts at
 hosts with a page that a rule allows and flows along links, as in personalised
 PageRank: a host that trusted hosts link to is trusted.  Distrust starts at hosts
-that a rule blocks as a whole and flows against the links: a host that links to
-blocked hosts is distrusted.  A rule that blocks one section of a host says
-nothing of the rest.  A host is blocked when its distrust reaches ``threshold``
-and exceeds its trust.  Scores are relative to the average host's, so that the
-threshold means the same for any number of hosts.
+that a rule blocks as a whole and flows against the links: a host's distrust is the
+damped mean of that of the hosts it links to, so it does not depend on how many
+others link there.  A rule that blocks one section of a host says nothing of the
+rest.  A host is blocked when its distrust reaches ``threshold`` and exceeds its
+trust, which is relative to the average trusted host's.
 
 Everything is a DataFrame expression.  Links are counted for each pair of hosts
 before any join, ranks are summed in part before each shuffle, and each round's
@@ -59,20 +59,26 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.where("source != '' AND source != target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float, mean: bool = False) -> DataFrame:
     """``(host, score)``: what reaches each host from ``seeds`` along ``(source, target, links)``.
 
-    ``seeds`` has ``host`` and ``score``.  Rounds end when no round can add more
-    than ``tolerance`` in all; each adds at most ``damping`` times the one before.
+    ``seeds`` has ``host`` and ``score``.  A source's score is divided among its
+    targets, or with ``mean`` a target gets the mean of its sources' scores.
+    Rounds end when none can add more than ``tolerance``, in all or with ``mean``
+    to any host; each adds at most ``damping`` times the one before.
     """
-    out = links.groupBy("source").agg(F.sum("links").alias("total"))
+    whole = "target" if mean else "source"
+    total = links.groupBy(whole).agg(F.sum("links").alias("total"))
     shares = written(
-        links.join(out, "source").select("source", "target", (F.col("links") * damping / F.col("total")).alias("share")),
+        links.join(total, whole).select("source", "target", (F.col("links") * damping / F.col("total")).alias("share")),
         "host-shares",
     )
+    if mean:  # seeds keep their scores
+        shares = shares.join(seeds.select(F.col("host").alias("target")), "target", "left_anti")
+    size = F.max("score") if mean else F.sum("score")
     wave = seeds.checkpoint()
     waves = wave
-    while (wave.agg(F.sum("score")).first()[0] or 0.0) > tolerance:
+    while (wave.agg(size).first()[0] or 0.0) > tolerance:
         moved = shares.join(wave.withColumnRenamed("host", "source"), "source")
         wave = moved.groupBy(F.col("target").alias("host")).agg(F.sum(F.col("score") * F.col("share")).alias("score")).checkpoint()
         waves = waves.unionByName(wave).groupBy("host").agg(F.sum("score").alias("score")).checkpoint()
@@ -95,13 +101,12 @@ def blocked_hosts(
     links = written(host_links(pages), "host-links")
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
 
-    def score(links: DataFrame, seeds: str, name: str) -> DataFrame:
-        known = hosts.where(seeds)
-        count = max(known.count(), 1)
-        reached = spread(links, known.select("host", F.lit(1.0 / count).alias("score")), damping, tolerance)
-        return reached.select("host", (F.col("score") * count).alias(name))
-
-    trust, distrust = score(links, "trusted", "trust"), score(back, "distrusted", "distrust")
+    trusted = hosts.where("trusted")
+    count = max(trusted.count(), 1)
+    trust = spread(links, trusted.select("host", F.lit(1.0 / count).alias("score")), damping, tolerance)
+    trust = trust.select("host", (F.col("score") * count).alias("trust"))
+    distrust = spread(back, hosts.where("distrusted").select("host", F.lit(1.0).alias("score")), damping, tolerance, mean=True)
+    distrust = distrust.withColumnRenamed("score", "distrust")
     judged = distrust.join(trust, "host", "left")
     return judged.where((F.col("distrust") >= threshold) & (F.col("distrust") > F.coalesce("trust", F.lit(0.0)))).select("host")
 

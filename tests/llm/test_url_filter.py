@@ -41,3 +41,10 @@ def test_verdicts_follow_links(spark):
         "both.com": "allow", "alone.com": "allow", "": "allow",
     }
     assert judge_urls(pages.limit(0)).collect() == []
+
+
+def test_many_hosts_linking_to_a_blocked_one_are_all_blocked(spark):
+    link = '<a href="https://bad.net/p">x</a>'
+    rows = [("http://bad.net/", '<a href="http://farm1.com/">x</a>')] + [(f"http://farm{i}.com/", link) for i in range(50)]
+    pages = spark.createDataFrame(rows + [("http://mixed.com/", link + '<a href="http://fine.com/">x</a>' * 3)], "url string, html string")
+    assert {row.host for row in judge_urls(pages).collect() if row.verdict == "allow"} == {"mixed.com"}
