@@ -6,7 +6,7 @@ subdomains, and the longest fitting rule decides.
 Other URLs are judged by their host's place in the link graph.  Trust starts at
 hosts with a page that a rule allows and flows along links, as in personalised
 PageRank: a host that trusted hosts link to is trusted.  Distrust starts at hosts
-that a rule blocks as a whole and flows against the links: a host's distrust is the
+that a rule blocks as a whole, with or without a page of their own, and flows against the links: a host's distrust is the
 damped mean of that of the hosts it links to, so it does not depend on how many
 others link there.  A rule that blocks one section of a host says nothing of the
 rest.  A host is blocked when its distrust reaches ``threshold`` and exceeds its
@@ -92,13 +92,20 @@ def blocked_hosts(
     checkpoint_root(pages.sparkSession)
     allow = [rule for rule, verdict in rules.items() if verdict == "allow"]
     block = [rule for rule, verdict in rules.items() if verdict == "block" and rule.endswith("/") and rule.count("/") == 1]
-    hosts = written(
-        pages.groupBy("host").agg(
-            F.max(F.col("rule").isin(allow)).alias("trusted"), F.max(F.col("rule").isin(block)).alias("distrusted")
-        ),
-        "host-seeds",
-    )
     links = written(host_links(pages), "host-links")
+    targets = links.select(F.col("target").alias("host")).distinct()
+    rules_met = pages.select("host", "rule", F.lit(True).alias("own")).unionByName(
+        targets.select("host", fitting_rule(F.col("host"), F.lit("/"), rules).alias("rule"), F.lit(False).alias("own"))
+    )
+    allowed, blocked = F.col("rule").isin(allow), F.col("rule").isin(block)
+    found = rules_met.groupBy("host").agg(
+        *(F.coalesce(F.max(seen), F.lit(False)).alias(name) for name, seen in (
+            ("trusted", F.col("own") & allowed), ("page_blocked", F.col("own") & blocked), ("host_blocked", blocked),
+        ))
+    )
+    # A host known to have allowed pages is distrusted only for a blocked page.
+    distrusted = F.col("page_blocked") | F.col("host_blocked") & ~F.col("trusted")
+    hosts = written(found.select("host", "trusted", distrusted.alias("distrusted")), "host-seeds")
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
 
     trusted = hosts.where("trusted")

@@ -48,3 +48,10 @@ def test_many_hosts_linking_to_a_blocked_one_are_all_blocked(spark):
     rows = [("http://bad.net/", '<a href="http://farm1.com/">x</a>')] + [(f"http://farm{i}.com/", link) for i in range(50)]
     pages = spark.createDataFrame(rows + [("http://mixed.com/", link + '<a href="http://fine.com/">x</a>' * 3)], "url string, html string")
     assert {row.host for row in judge_urls(pages).collect() if row.verdict == "allow"} == {"mixed.com"}
+
+
+def test_blocked_hosts_without_pages_spread_distrust(spark):
+    link = '<a href="https://{}/en/">x</a>'
+    rows = [("http://farm.com/", link.format("never-seen.net")), ("http://example.net/en/", ""), ("http://reader.com/", link.format("example.net"))]
+    verdicts = {row.host: row.verdict for row in judge_urls(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert verdicts == {"farm.com": "block", "example.net": "allow", "reader.com": "allow"}
