@@ -9,7 +9,7 @@ import numpy as np
 
 from reelhouse.llm.gru import ByteTagger
 from reelhouse.llm.language_id import predict_languages
-from reelhouse.llm.quality_classifier import quality_scores
+from reelhouse.llm.quality_classifier import SAMPLE_CHARS, quality_scores, spread_sample
 
 
 def prose(rng: random.Random, letters: str, words: int) -> str:
@@ -57,3 +57,12 @@ def test_quality(spark):
     assert len(tests) > 80 and np.mean([row.predicted == q for row, q in tests]) > 0.95
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found.values())
     assert {row.score for row in quality_scores(docs.limit(5), labels.limit(0)).collect()} == {0.5}
+
+
+def test_long_texts_are_sampled_to_their_end(spark):
+    long = "".join(chr(0x4E00 + i) for i in range(20_000))
+    texts = spark.createDataFrame([(0, long), (1, long[:SAMPLE_CHARS]), (2, "é")], "id int, text string")
+    found = {row.id: row.sample for row in texts.select("id", spread_sample(texts.text).alias("sample")).collect()}
+    assert found[1] == long[:SAMPLE_CHARS] and found[2] == "é"
+    assert len(set(found[0])) == SAMPLE_CHARS and found[0][0] == long[0] and found[0][-1] == long[-1]
+    assert max(ord(b) - ord(a) for a, b in zip(found[0], found[0][1:])) < 2000
