@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +69,22 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def join_spread(rows: DataFrame, found: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """``rows`` joined to ``found``, which has each ``key`` once, without sending a hot key's rows to one task.
+
+    Keys that hold more than one in ``share`` of the rows, which are fewer than
+    ``share``, are joined by broadcast where their rows are; the others by a shuffle.
+    ``rows`` is read several times, so it should be a written table.  No key is null.
+    """
+    least = max(rows.count() // share, share)
+    hot = written(rows.groupBy(key).count().where(F.col("count") > least).select(key), "hot-keys")
+    some = F.broadcast(hot)
+    return (
+        rows.join(some, key, "left_anti").join(found, key)
+        .unionByName(rows.join(F.broadcast(found.join(some, key, "left_semi")), key))
+    )
+
+
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The corpus table ``name`` of ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
