@@ -106,9 +106,10 @@ def parents(nodes: DataFrame) -> DataFrame:
 
 def levels_above(nodes: DataFrame) -> list[DataFrame]:
     """The levels of parents over ``nodes``, lowest first, until every tree has one node."""
-    levels = [nodes]
-    while not levels[-1].where(~is_top()).isEmpty():
+    levels, largest = [nodes], nodes.agg(F.max("pos")).first()[0] or 0
+    while largest:
         levels.append(written(parents(levels[-1]), "manifest-level"))
+        largest //= FANOUT
     return levels[1:]
 
 
