@@ -21,8 +21,10 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive row ranges of ``batch`` with about ``limit`` bytes of ``column`` each (one row at least)."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    """Consecutive row ranges of ``batch`` with about ``limit`` bytes or elements of ``column`` each (one row at least)."""
+    values = batch.column(column)
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    sizes = pc.fill_null(lengths, 0).to_pylist()
     start = total = 0
     for row, size in enumerate(sizes):
         if row > start and total + size > limit:

@@ -3,8 +3,8 @@
 Each task merges pairs with a recursive DuckDB query.  A row holds one token at
 one position of one word.  In every step, neighbouring tokens join the merge
 table, and each word's pair of lowest rank is contracted, from the left, until no
-pair of any word has a rank.  An ordered aggregation then gives each word's ids
-and the bytes that they decode to.
+pair of any word has a rank.  An ordered aggregation then gives each word's ids.
+Another one decodes the ids of a text.
 
 Where the lowest pair occurs several times in a word, one step contracts all of
 its occurrences that do not overlap.  This gives the same tokens as one at a
@@ -26,6 +26,7 @@ import base64
 import hashlib
 import os
 import re
+from heapq import heapify, heappop, heappush
 
 import duckdb
 import numpy as np
@@ -37,6 +38,8 @@ from reelhouse.llm.batches import add_columns, read_corpus, texts
 
 MEMORY_WORDS = 300_000
 MERGED_AT_ONCE = 20_000
+# Characters of a word beyond which it is merged by itself, and not remembered.
+LONG_WORD = 500
 
 # White space as Unicode defines it, which is what the split pattern's \s means.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -83,55 +86,70 @@ WITH RECURSIVE parts(word, pos, token, size, done) AS (
         WHERE p.pos NOT IN (SELECT after FROM contracted)
     )
 )
-SELECT word, unhex(string_agg(id_hex, '')) AS ids, unhex(string_agg(text_hex, '')) AS bytes
-FROM (SELECT word, id_hex, text_hex FROM parts JOIN vocabulary USING (token) WHERE done ORDER BY pos)
+SELECT word, unhex(string_agg(id_hex, '')) AS ids
+FROM (SELECT word, id_hex FROM parts JOIN vocabulary USING (token) WHERE done ORDER BY pos)
 GROUP BY word
 """
 
+DECODE_SQL = """
+SELECT doc, unhex(string_agg(text_hex, '')) AS text
+FROM (SELECT doc, text_hex FROM ids JOIN vocabulary USING (token) ORDER BY pos)
+GROUP BY doc
+"""
+
 
 class Vocabulary:
-    """Tokens by rank, and the pairs of tokens that merge."""
+    """Tokens by rank, and the pairs of tokens that merge, as compact tables."""
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             pairs = [line.split() for line in lines if line.strip()]
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.key = hashlib.sha256(repr(sorted(self.ranks.items())).encode()).hexdigest()
-        self.merges = [
-            (self.ranks[token[:i]], self.ranks[token[i:]], rank)
-            for token, rank in self.ranks.items()
+        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+        merges = [
+            (ranks[token[:i]], ranks[token[i:]], rank)
+            for token, rank in ranks.items()
             for i in range(1, len(token))
-            if token[:i] in self.ranks and token[i:] in self.ranks
+            if token[:i] in ranks and token[i:] in ranks
         ]
         # Merged tokens that can be part of a token of lower rank: contracting one may change which pair is next.
-        self.alone = {part for *parts, rank in self.merges for part in parts if part > rank}
+        alone = {part for *parts, rank in merges for part in parts if part > rank}
+        self.merges = pa.table(
+            {
+                "pair": [first << 32 | second for first, second, _ in merges],
+                "merged": [merged for *_, merged in merges],
+                "alone": [merged in alone for *_, merged in merges],
+            }
+        )
+        self.tokens = pa.table(
+            {
+                "token": list(ranks.values()),
+                "id_hex": [rank.to_bytes(4, "little").hex() for rank in ranks.values()],
+                "text_hex": [token.hex() for token in ranks],
+            }
+        )
+
+    def database(self) -> duckdb.DuckDBPyConnection:
+        """A DuckDB database in memory that holds the vocabulary."""
+        # The few rows at hand never need its disk.
+        database = duckdb.connect(config={"threads": 1, "memory_limit": "150MB", "temp_directory": ""})
+        for name, table in (("merges", self.merges), ("vocabulary", self.tokens)):
+            database.register("given", table)
+            database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+            database.unregister("given")
+        return database
 
 
 class WordCoder:
-    """Codes of words, computed by DuckDB when first met."""
+    """Ids of words, computed by DuckDB when first met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.ids: dict[str, bytes] = {}
-        self.bytes: dict[str, bytes] = {}
-        self.single = np.array([vocabulary.ranks[bytes([i])] for i in range(256)], np.int64)
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
-        first, second, merged = zip(*vocabulary.merges)
-        pair = [a << 32 | b for a, b in zip(first, second)]
-        merges = pa.table({"pair": pair, "merged": merged, "alone": [m in vocabulary.alone for m in merged]})
-        tokens = pa.table(
-            {
-                "token": list(vocabulary.ranks.values()),
-                "id_hex": [rank.to_bytes(4, "little").hex() for rank in vocabulary.ranks.values()],
-                "text_hex": [token.hex() for token in vocabulary.ranks],
-            }
-        )
-        for name, table in (("merges", merges), ("vocabulary", tokens)):
-            self.database.register("given", table)
-            self.database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-            self.database.unregister("given")
+        self.vocabulary = vocabulary
+        self.database = vocabulary.database()
 
     def merge(self, words: list[str]) -> None:
-        """Keep the ids, as little-endian 32-bit numbers, and the decoded bytes of each word."""
+        """Keep the ids of each word, as little-endian 32-bit numbers."""
         data = [word.encode() for word in words]
         sizes = np.fromiter(map(len, data), np.int64, len(data))
         number = np.repeat(np.arange(len(data)), sizes)
@@ -139,78 +157,134 @@ class WordCoder:
             {
                 "word": number,
                 "pos": np.arange(len(number)),
-                "token": self.single[np.frombuffer(b"".join(data), np.uint8)],
+                "token": self.vocabulary.single[np.frombuffer(b"".join(data), np.uint8)],
             }
         )
         self.database.register("letters", letters)
         rows = self.database.execute(MERGE_SQL).fetchall()
         self.database.unregister("letters")
-        for word, ids, text in rows:
-            self.ids[words[word]], self.bytes[words[word]] = ids, text
+        for word, ids in rows:
+            self.ids[words[word]] = ids
+
+    def merge_long(self, word: str) -> bytes:
+        """The ids of one long word, by a queue of its pairs.
+
+        A query contracts one rank in each round over the whole word, which takes
+        too many rounds for thousands of letters.
+        """
+        merges = self.long_merges = getattr(self, "long_merges", None) or dict(
+            zip(self.vocabulary.merges["pair"].to_pylist(), self.vocabulary.merges["merged"].to_pylist())
+        )
+        tokens = self.vocabulary.single[np.frombuffer(word.encode(), np.uint8)].tolist()
+        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
+        queue = [(merges[a << 32 | b], i) for i, (a, b) in enumerate(zip(tokens, tokens[1:])) if a << 32 | b in merges]
+        heapify(queue)
+        while queue:
+            merged, i = heappop(queue)
+            j = after[i]
+            # A pair that has changed since it was queued has another merged token, or none.
+            if tokens[i] < 0 or j >= len(tokens) or merges.get(tokens[i] << 32 | tokens[j]) != merged:
+                continue
+            tokens[i], tokens[j], after[i] = merged, -1, after[j]
+            if after[i] < len(tokens):
+                before[after[i]] = i
+            for first in (before[i], i):
+                if first >= 0 and after[first] < len(tokens):
+                    pair = tokens[first] << 32 | tokens[after[first]]
+                    if pair in merges:
+                        heappush(queue, (merges[pair], first))
+        return np.array([token for token in tokens if token >= 0], "<u4").tobytes()
 
     def learn(self, chunks: set[str]) -> None:
-        """Keep the codes of new chunks and of the words in them."""
+        """Keep the ids of new chunks and of the words in them."""
         parts = {chunk: WORD.findall(chunk) for chunk in chunks}
-        words = list(set().union(*parts.values()).difference(self.ids))
+        words = set().union(*parts.values()).difference(self.ids)
+        long = {word for word in words if len(word) > LONG_WORD}
+        self.ids |= {word: self.merge_long(word) for word in long}
+        words = list(words - long)
         for i in range(0, len(words), MERGED_AT_ONCE):
             self.merge(words[i : i + MERGED_AT_ONCE])
         for chunk, words in parts.items():
             if len(words) > 1:
                 self.ids[chunk] = b"".join([self.ids[word] for word in words])
-                self.bytes[chunk] = b"".join([self.bytes[word] for word in words])
 
-    def code(self, values: list[str]) -> list[tuple[bytes, bytes]]:
-        """The ids and the decoded bytes of each text."""
+    def code(self, values: list[str]) -> list[bytes]:
+        """The ids of each text."""
         chunks = [CHUNK.findall(value) for value in values]
         met = set().union(*chunks)
         if len(self.ids) > MEMORY_WORDS:
-            known = met.intersection(self.ids)
-            self.ids = {chunk: self.ids[chunk] for chunk in known}
-            self.bytes = {chunk: self.bytes[chunk] for chunk in known}
+            self.ids = {chunk: self.ids[chunk] for chunk in met.intersection(self.ids)}
         new = met.difference(self.ids)
         if new:
             self.learn(new)
-        ids, text = self.ids.__getitem__, self.bytes.__getitem__
-        return [(b"".join(map(ids, some)), b"".join(map(text, some))) for some in chunks]
+        coded = [b"".join(map(self.ids.__getitem__, some)) for some in chunks]
+        for chunk in new:
+            if len(chunk) > LONG_WORD:
+                del self.ids[chunk]
+        return coded
 
 
-# The coder of each vocabulary in this Python process, which runs many tasks.
-WORKER_CODERS: dict[str, WordCoder] = {}
+def decode(database: duckdb.DuckDBPyConnection, coded: list[bytes]) -> list[bytes]:
+    """The bytes that each text's ids stand for."""
+    sizes = [len(ids) // 4 for ids in coded]
+    tokens = np.frombuffer(b"".join(coded), "<u4").astype(np.int64)
+    database.register("ids", pa.table({"doc": np.repeat(np.arange(len(coded)), sizes), "pos": np.arange(len(tokens)), "token": tokens}))
+    found = dict(database.execute(DECODE_SQL).fetchall())
+    database.unregister("ids")
+    return [found.get(i, b"") for i in range(len(coded))]
 
 
-def add_coded(docs: DataFrame, vocabulary: Vocabulary, text: str, ddl: str, columns) -> DataFrame:
-    """``docs`` plus the columns that ``columns`` makes from the ids and decoded bytes of the texts."""
+def with_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", name: str = "tokens") -> DataFrame:
+    """``docs`` plus column ``name``, the token ids of each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    key = vocabulary.key
 
     def start():
-        from reelhouse.llm.byte_bpe import WORKER_CODERS as coders
+        # The coder lives as long as its task: an idle worker holds no words.
+        coder = WordCoder(shared.value)
+        return lambda batch: [[np.frombuffer(ids, np.int32) for ids in coder.code([t.decode() for t in texts(batch, text)])]]
 
-        coder = coders.get(key) or coders.setdefault(key, WordCoder(shared.value))
-        return lambda batch: columns(coder.code([value.decode() for value in texts(batch, text)]))
+    return add_columns(docs, text, f"`{name}` array<int>", start)
 
-    return add_columns(docs, text, ddl, start)
 
+def with_text(docs: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", name: str = "text") -> DataFrame:
+    """``docs`` plus column ``name``, the text that the ids in ``tokens`` stand for; null ids give an empty text.
 
-def with_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", name: str = "tokens") -> DataFrame:
-    """``docs`` plus column ``name``, the token ids of each whole text."""
-    return add_coded(
-        docs, vocabulary, text, f"`{name}` array<int>", lambda coded: [[np.frombuffer(ids, np.int32) for ids, _ in coded]]
-    )
+    Ids that cut a character in two decode to bytes that are no text; each such
+    byte becomes U+FFFD.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def start():
+        database = shared.value.database()
+
+        def compute(batch: pa.RecordBatch) -> list:
+            coded = [np.array(ids or [], "<u4").tobytes() for ids in batch.column(tokens).to_pylist()]
+            return [[text.decode(errors="replace") for text in decode(database, coded)]]
+
+        return compute
+
+    return add_columns(docs, tokens, f"`{name}` string", start)
 
 
 def token_digest(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` for every document."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def columns(coded: list[tuple[bytes, bytes]]) -> list:
-        return [
-            [len(ids) // 4 for ids, _ in coded],
-            [hashlib.sha256(ids).hexdigest() for ids, _ in coded],
-            [hashlib.sha256(text).hexdigest() for _, text in coded],
-        ]
+    def start():
+        coder = WordCoder(shared.value)
+
+        def compute(batch: pa.RecordBatch) -> list:
+            coded = coder.code([value.decode() for value in texts(batch, "text")])
+            return [
+                [len(ids) // 4 for ids in coded],
+                [hashlib.sha256(ids).hexdigest() for ids in coded],
+                [hashlib.sha256(text).hexdigest() for text in decode(coder.database, coded)],
+            ]
+
+        return compute
 
     ddl = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return add_coded(docs.select("doc_id", "text"), vocabulary, "text", ddl, columns).drop("text")
+    return add_columns(docs.select("doc_id", "text"), "text", ddl, start).drop("text")
 
 
 def token_digest_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ Null and empty pages give an empty text.  Rows are handled one by one.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -42,6 +43,12 @@ INLINE = set(
 CLOSED_BY_THEMSELVES = set("p li dt dd tr td th option".split())
 # Elements without running text.
 TEXTLESS = set("script style noscript template title button select textarea iframe svg canvas object".split())
+# Elements that can stand inside a line of text.
+IN_LINES = INLINE | TEXTLESS | set("audio input math meter output picture progress rb rp rt rtc ruby video".split())
+# An open item or cell belongs to the innermost of these.
+SCOPES = TEXTLESS | set("table ul ol dl menu".split())
+# Elements whose class and id tell what they hold; in others, names speak of style or are targets of links.
+NAMED = set("aside div dl figure header li ol section table tbody td th tr ul".split())
 # Elements that surround the main text.
 LEFT_OUT = set("nav footer aside form dialog menu".split())
 LEFT_OUT_ROLES = set("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar toolbar".split())
@@ -54,6 +61,8 @@ LEFT_OUT_NAMES = set(
 # Labels of reader comments; class="comments-open" only says that there can be some.
 COMMENTS = re.compile(r"(?:^|\s)(?:comments?|reply|replies|disqus)(?![a-z]|[-_](?:open|closed|on|off)\b)")
 CONTAINERS = set("body div section td".split())
+# Open elements to look through for an item or cell that a new one ends.
+DEPTH = 8
 
 
 class Span(NamedTuple):
@@ -82,6 +91,7 @@ class Blocks(HTMLParser):
         self.surroundings: list[Span] = []
         self.bodies: list[Span] = []
         self.open: list[str] = []
+        self.open_tags: Counter[str] = Counter()
         self.regions = [0]
         self.articles = 0
         self.count = 0
@@ -97,21 +107,39 @@ class Blocks(HTMLParser):
         self.parts, self.tags = [], 1
 
     def left_out(self, tag: str, values: dict[str, str]) -> bool:
-        names = set(re.split(r"[^a-z]+", f"{values.get('class', '')} {values.get('id', '')}"))
+        names = set(re.split(r"[^a-z]+", values.get("class", "")))
+        # The id of a section is often the heading's text, as in id="related-work", so it counts as a whole.
+        names |= {values.get("id", "")} if tag == "section" else set(re.split(r"[^a-z]+", values.get("id", "")))
         return (
             tag in LEFT_OUT
             or tag == "header" and not self.articles
             or "hidden" in values
             or values.get("role") in LEFT_OUT_ROLES
-            or tag not in ("html", "body", "article", "main") and not names.isdisjoint(LEFT_OUT_NAMES)
+            or tag in NAMED and not names.isdisjoint(LEFT_OUT_NAMES)
             or tag == "article" and not names.isdisjoint({"comment", "comments", "reply"})
         )
 
+    def ends(self, tag: str) -> bool:
+        """Whether a ``tag`` is open that a new element ends, as a new cell ends the one before it."""
+        for last in reversed(self.open[-DEPTH:]):
+            if last == tag:
+                return True
+            if last in SCOPES:
+                return False
+        return False
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Passes over ``<![...``, which browsers read as a comment when it is broken."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
-            if tag in CLOSED_BY_THEMSELVES and tag in self.open[-4:]:
+        if tag not in IN_LINES:
+            if tag in CLOSED_BY_THEMSELVES and self.ends(tag):
                 self.close_to(tag)
-            elif self.open and "p" in self.open[-4:]:
+            elif self.ends("p"):
                 self.close_to("p")
             if self.skipped_from is None:
                 self.end_block()
@@ -136,16 +164,18 @@ class Blocks(HTMLParser):
         else:
             self.regions.append(self.regions[-1])
         self.open.append(tag)
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        if tag in self.open:
+        if self.open_tags[tag]:
             self.close_to(tag)
 
     def close_to(self, tag: str) -> None:
         """Closes the innermost open ``tag`` and all that is open in it."""
         while self.open:
             last = self.open.pop()
+            self.open_tags[last] -= 1
             first, before, left_out, uncounted = self.starts.pop()
             self.uncounted -= uncounted
             span = Span(last, first, self.started, self.chars - before)
@@ -153,7 +183,7 @@ class Blocks(HTMLParser):
                 self.surroundings.append(span)
             if last in ("article", "main") and span.chars:
                 self.bodies.append(span)
-            if self.skipped_from is None and last not in INLINE:
+            if self.skipped_from is None and last not in IN_LINES:
                 self.end_block()
             self.regions.pop()
             self.articles -= last in ("article", "main")

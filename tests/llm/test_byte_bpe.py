@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -9,20 +10,26 @@ import struct
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from reelhouse.llm.byte_bpe import Vocabulary, WordCoder, token_digest, with_tokens
+from reelhouse.llm.byte_bpe import LONG_WORD, Vocabulary, WordCoder, decode, token_digest, with_text, with_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
-    return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return Vocabulary(PATH)
 
 
 @pytest.fixture(scope="module")
-def reference(vocabulary):
-    return tiktoken.Encoding("reference", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+def reference():
+    with open(PATH, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("reference", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def made_up_texts() -> list[str]:
@@ -35,9 +42,32 @@ def made_up_texts() -> list[str]:
 
 def test_codes_equal_the_library(vocabulary, reference):
     texts = made_up_texts()
-    for text, (ids, decoded) in zip(texts, WordCoder(vocabulary).code(texts)):
+    coder = WordCoder(vocabulary)
+    coded = coder.code(texts)
+    for text, ids in zip(texts, coded):
         expected = reference.encode_ordinary(text)
-        assert ids == struct.pack(f"<{len(expected)}I", *expected) and decoded == text.encode()
+        assert ids == struct.pack(f"<{len(expected)}I", *expected)
+    assert decode(coder.database, coded) == [text.encode() for text in texts]
+
+
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ACGT", "aé漢", "a"])
+def test_long_words_equal_the_library(vocabulary, reference, letters):
+    rng = random.Random(8)
+    words = ["".join(rng.choices(letters, k=n)) for n in (LONG_WORD, LONG_WORD + 1, 3 * LONG_WORD, 100_000)]
+    coder = WordCoder(vocabulary)
+    for word, ids in zip(words, coder.code(words)):
+        expected = reference.encode_ordinary(word)
+        assert ids == struct.pack(f"<{len(expected)}I", *expected)
+    assert not [word for word in coder.ids if len(word) > LONG_WORD]
+
+
+def test_ids_turn_back_into_texts(spark, vocabulary):
+    texts = [None, *made_up_texts()[:40]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    coded = with_tokens(docs, vocabulary).drop("text").withColumn("text", F.lit("old"))
+    assert {row.doc_id: row.text for row in with_text(coded, vocabulary).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    none = spark.createDataFrame([(None,), ([],)], "tokens array<int>")
+    assert [row.text for row in with_text(none, vocabulary).collect()] == ["", ""]
 
 
 def test_digest_and_tokens(spark, vocabulary, reference):

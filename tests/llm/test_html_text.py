@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from reelhouse.llm.html_text import main_text, with_main_text
 
@@ -67,3 +71,48 @@ def test_odd_pages(spark):
     found = sorted((row.page_id, row.text) for row in with_main_text(pages).collect())
     assert found == [(1, ""), (2, ""), (3, "plain words"), (3, "plain words"), (4, ("long " * 300_000).strip())]
     assert with_main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("broken", ["<![foo]>", "<![>", "<![if !IE]>", "<!>", "</>", "<! x>", "<?php ?>"])
+def test_broken_markup_is_passed_over(broken):
+    assert main_text(f"<article>{broken}{ARTICLE}</article>") == TEXT
+
+
+PIECES = ["<", ">", "!", "[", "]", "-", "/", "?", "&", "#", "a", " ", "'", '"', "=", "<p>", "<li>", "<table>", "<td>", "<!--", "<![", "</p>", "<svg>", "\x00", "é"]
+
+
+@given(st.lists(st.sampled_from(PIECES), max_size=40).map("".join))
+def test_any_markup_gives_a_text(html):
+    assert isinstance(main_text(html), str)
+
+
+def test_time_grows_with_the_page():
+    start = time.process_time()
+    main_text("<div>" * 100_000 + "</p>" * 100_000 + "x")
+    assert time.process_time() - start < 20
+
+
+@pytest.mark.parametrize(
+    "menu",
+    [
+        '<table><tr><td class="sidebar"><table><tr><td>Menu entry<td>Another entry</table>More menu<td></table>',
+        "<ul><li><nav><ul><li>Menu entry<li>Another entry</ul>More menu</nav></ul>",
+    ],
+)
+def test_nested_cells_and_items_stay_left_out(menu):
+    assert main_text(f"<body>{menu}<article>{ARTICLE}</article>") == TEXT
+
+
+@pytest.mark.parametrize(
+    "inside", ["<script>x<y</script>", "<svg><path d=1><g></g></svg>", "<input>", "<select><option>a<option>b</select>", "<audio></audio>"]
+)
+def test_elements_in_a_line_do_not_end_it(inside):
+    assert main_text(f"<article><p>One line {inside}of text that goes on.</p></article>") == "One line of text that goes on."
+
+
+def test_names_of_code_headings_and_targets_do_not_leave_text_out():
+    page = (
+        '<article><h2 id="comments">On comments</h2><p class="notice">Note this well, dear reader.</p>'
+        '<pre>x = 1 <span class="hljs-comment"># one</span></pre><section id="related-work"><p>Others did more.</p></section></article>'
+    )
+    assert main_text(page) == "On comments\nNote this well, dear reader.\nx = 1 # one\nOthers did more."
