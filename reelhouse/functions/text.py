@@ -37,6 +37,12 @@ def ascii_ci_endswith(col: Column | str, suffix: str) -> Column:
     return ascii_fold(col).endswith(F.lit(_fold_literal(suffix)))
 
 
+def matches(col: Column | str, regex: str) -> Column:
+    """Whether ``regex`` matches somewhere in the text; its ``.`` matches any character, line breaks too."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.rlike(f"(?s){regex}")
+
+
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing whitespace of any kind (space, tab, newline)."""
     return F.regexp_replace(col, r"^\s+|\s+$", "")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_table, read_tables
 
 
 def actor_career_span(actor: DataFrame, movie: DataFrame) -> DataFrame:
@@ -196,3 +196,44 @@ SELECT year, type, count(*) AS num_awards, count(DISTINCT movie_id) AS num_movie
        count(DISTINCT person_id) AS num_people
 FROM oscar GROUP BY year, type
 """
+
+
+def person_filmography_summary(actor: DataFrame, director: DataFrame, movie: DataFrame, oscar: DataFrame) -> DataFrame:
+    """``(person_id, num_acted, num_directed, num_movies, award_share)`` for everyone credited in a known movie.
+
+    A person's roles in one movie are merged before they are counted, so a movie
+    both acted in and directed is one movie.  ``award_share`` is the share of the
+    person's movies that have an award of any kind.
+    """
+    acted = actor.select(F.col("actor_id").alias("person_id"), "movie_id", F.lit(1).alias("acted"), F.lit(0).alias("directed"))
+    directed = director.select(F.col("director_id").alias("person_id"), "movie_id", F.lit(0).alias("acted"), F.lit(1).alias("directed"))
+    credits = acted.unionByName(directed).where(F.col("person_id").isNotNull())
+    roles = credits.groupBy("movie_id", "person_id").agg(F.max("acted").alias("acted"), F.max("directed").alias("directed"))
+    awarded = oscar.select("movie_id", F.lit(1).alias("awarded")).distinct()
+    movies = movie.select(F.col("id").alias("movie_id")).distinct().join(awarded, "movie_id", "left")
+    return (
+        roles.join(movies, "movie_id")
+        .groupBy("person_id")
+        .agg(
+            F.sum("acted").alias("num_acted"),
+            F.sum("directed").alias("num_directed"),
+            F.count(F.lit(1)).alias("num_movies"),
+            (F.count("awarded") / F.count(F.lit(1))).alias("award_share"),
+        )
+    )
+
+
+def person_filmography_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return person_filmography_summary(*read_tables(spark, folder, "actor", "director", "movie", "oscar"))
+
+
+PERSON_FILMOGRAPHY_SUMMARY_SQL = """
+WITH c AS (
+  SELECT actor_id AS person_id, movie_id, 'acted' AS role FROM actor
+  UNION ALL SELECT director_id, movie_id, 'directed' FROM director),
+k AS (SELECT * FROM c WHERE movie_id IN (SELECT id FROM movie))
+SELECT person_id, count(DISTINCT movie_id) FILTER (WHERE role = 'acted') AS num_acted,
+       count(DISTINCT movie_id) FILTER (WHERE role = 'directed') AS num_directed, count(DISTINCT movie_id) AS num_movies,
+       count(DISTINCT movie_id) FILTER (WHERE movie_id IN (SELECT movie_id FROM oscar)) / count(DISTINCT movie_id) AS award_share
+FROM k GROUP BY person_id
+"""

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.text import matches
 from reelhouse.operators.extremes import top_k
 from reelhouse.session import new_run_folder
 from reelhouse.sources.documents import (
@@ -84,7 +85,7 @@ def movies_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def people_by_name(people: DataFrame, regex: str = "Joy") -> DataFrame:
     """Name and birth date of people documents whose name matches ``regex`` (case-sensitive)."""
-    return people.where(F.col("name").rlike(regex)).select("name", "dob")
+    return people.where(matches("name", regex)).select("name", "dob")
 
 
 def people_by_name_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +103,7 @@ def movie_runtimes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def actor_top_grossers(movies: DataFrame, regex: str = "Corvin Aldermoor") -> DataFrame:
     """Documents with an ``earnings_rank`` key and an actor whose name matches ``regex`` (one row)."""
-    hit = F.exists("actors", lambda a: F.coalesce(a["name"].rlike(regex), F.lit(False)))
+    hit = F.exists("actors", lambda a: F.coalesce(matches(a["name"], regex), F.lit(False)))
     return movies.where(F.col("has_earnings_rank") & hit).agg(F.count(F.lit(1)).alias("num_movies"))
 
 
@@ -140,7 +141,7 @@ def awarded_movies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def youngest_born_in(people: DataFrame, regex: str = ", Valdoria$", k: int = 3) -> DataFrame:
     """The ``k`` most recently born people whose birthplace matches; unknown dates last."""
-    matched = people.where(F.col("pob").rlike(regex))
+    matched = people.where(matches("pob", regex))
     return top_k(matched, k, F.col("dob").desc_nulls_last(), F.col("name").asc(), F.col("_id").asc()).select(
         "name", "dob", "pob"
     )
@@ -152,7 +153,7 @@ def youngest_born_in_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_rank_summary(movies: DataFrame, regex: str = "A", lo: int = 1, hi: int = 15) -> DataFrame:
     """Count, mean and best rank of genre-matching documents ranked ``lo``..``hi``; no row if none."""
-    picked = movies.where(F.col("genre").rlike(regex) & F.col("earnings_rank").between(lo, hi))
+    picked = movies.where(matches("genre", regex) & F.col("earnings_rank").between(lo, hi))
     return picked.agg(
         F.count(F.lit(1)).alias("num_action_in_top_15"),
         F.avg("earnings_rank").alias("avg_ranking"),
@@ -166,7 +167,7 @@ def genre_rank_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_directors(movies: DataFrame, regex: str = "A", k: int = 3) -> DataFrame:
     """The ``k`` director names with the most genre-matching documents."""
-    credits = movies.where(F.col("genre").rlike(regex)).select(F.explode("directors").alias("d"))
+    credits = movies.where(matches("genre", regex)).select(F.explode("directors").alias("d"))
     counts = credits.groupBy(F.col("d.name").alias("director")).agg(F.count(F.lit(1)).alias("num_action"))
     return top_k(counts, k, F.col("num_action").desc(), F.col("director").asc_nulls_first())
 
@@ -222,7 +223,12 @@ def prolific_actors(movies: DataFrame, min_movies: int = 10) -> DataFrame:
 
 
 def prolific_actors_job(spark: SparkSession, folder: str) -> DataFrame:
-    return prolific_actors(_movies(spark, folder))
+    """Actors credited in at least ten movie documents, with first and last year and their titles."""
+    # The query reads the credits several times, so the documents are parsed into a table first.
+    parsed = _movies(spark, folder).select("name", "year", "actors")
+    path = f"{new_run_folder(spark, 'doc_prolific_actors')}/movies"
+    parsed.write.mode("errorifexists").parquet(path)
+    return prolific_actors(spark.read.schema(parsed.schema).parquet(path))
 
 
 # ---------------------------------------------------------------------------

@@ -38,18 +38,22 @@ _AWARD_READ = "_id string, year int, type string, movie string, person string"
 
 
 def parsed_line(doc: Column) -> Column:
-    """A two-element variant array of the line and 0, null when the line is not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), doc, F.lit(",0]")))
+    """A two-element variant array of the line and its hash, null when the line is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), doc, F.lit(","), F.xxhash64(doc), F.lit("]")))
 
 
 def type_at(value: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
 
 
-def is_object(parsed: Column) -> Column:
-    """True when a parsed line is one JSON object."""
-    single = F.try_variant_get(parsed, "$[2]", "variant").isNull()
-    return F.coalesce(type_at(parsed, "$[0]").startswith("OBJECT") & single, F.lit(False))
+def is_object(parsed: Column, doc: Column) -> Column:
+    """True when a parsed line is one JSON object.
+
+    The parser stops at the array's end, so in ``{...}]`` and the like the hash is
+    not the second element.
+    """
+    whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(doc)
+    return F.coalesce(type_at(parsed, "$[0]").startswith("OBJECT") & whole, F.lit(False))
 
 
 def text_at(value: Column, path: str) -> Column:
@@ -83,14 +87,14 @@ def read_document_lines(spark, path: str) -> DataFrame:
 
 def documents(lines: DataFrame, column: str = "doc") -> DataFrame:
     """Lines that are JSON objects, with the parsed line as ``_v`` and its keys as ``_keys``, each computed once."""
-    parsed = with_once(lines.select(column), "_v", parsed_line(F.col(column))).where(is_object(F.col("_v")))
+    parsed = with_once(lines.select(column), "_v", parsed_line(F.col(column))).where(is_object(F.col("_v"), F.col(column)))
     return with_once(parsed, "_keys", F.json_object_keys(F.col(column)))
 
 
 def not_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
     """Lines that are not JSON objects, for quarantine."""
     parsed = with_once(lines.select(column), "_v", parsed_line(F.col(column)))
-    return parsed.where(~is_object(F.col("_v"))).select(F.col(column).alias("doc"))
+    return parsed.where(~is_object(F.col("_v"), F.col(column))).select(F.col(column).alias("doc"))
 
 
 def _texts(*names: str) -> list[Column]:

@@ -33,6 +33,12 @@ def write_kv_text(df: DataFrame, key: str, value: str, path: str) -> str:
     return target
 
 
+def write_fields_text(df: DataFrame, path: str) -> None:
+    """Write each row as one line of tab-separated fields to the new folder ``path``; a null is an empty field."""
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in df.columns]
+    df.select(F.concat_ws("\t", *fields).alias("value")).write.mode("errorifexists").text(path, lineSep="\n")
+
+
 def read_kv_text(spark: SparkSession, path: str, key: str, value: str, value_type: str) -> DataFrame:
     """Read ``key<TAB>value`` lines, skipping lines without exactly two tab fields or a bad value."""
     parts = F.split(F.col("value"), "\t", -1)

@@ -19,6 +19,11 @@ whole whitespace-separated tokens.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+from xml.etree.ElementTree import XMLPullParser
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +47,10 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
+# Bytes of a file parsed, and elements sent on, at a time.
+CHUNK_BYTES = 1 << 20
+ROWS_AT_ONCE = 10_000
+
 XML_TABLE_SCHEMA = (
     "tag string, id string, name string, year int, rating string, runtime int, earnings_rank int, "
     "has_earnings_rank boolean, dob date, pob string, type string, movie_id string, person_id string, "
@@ -84,6 +93,45 @@ def read_xml_file(spark, path: str, tags: tuple[str, ...] = ("movie", "person",
     return out
 
 
+def read_xml_elements(spark, path: str, tags: tuple[str, ...] = ("movie", "person", "oscar")) -> DataFrame:
+    """Elements of XML documents at ``path`` as ``(tag, x)`` rows like those of ``read_xml_file``, in one pass.
+
+    All tags are taken from a file while it is parsed once, from the root element
+    down to any depth.  A file that is not one well-formed document fails the job.
+    A task holds one file at a time, so large exports should be many files.
+    """
+    names = [name for name in ELEMENT_TEXT_SCHEMA.names if name != "_corrupt_record"]
+    text = pa.struct([(name, pa.string()) for name in names])
+
+    def elements(content: bytes) -> Iterator[tuple[str, dict[str, str]]]:
+        parser = XMLPullParser(["start", "end"])
+        inside = 0
+        for start in range(0, len(content), CHUNK_BYTES):
+            parser.feed(content[start : start + CHUNK_BYTES])
+            for event, element in parser.read_events():
+                known = element.tag in tags
+                inside += known if event == "start" else -known
+                if event == "end" and known:
+                    children = {child.tag: child.text or "" for child in reversed(element)}
+                    yield element.tag, children | {f"_{name}": value for name, value in element.items()}
+                if event == "end" and not inside:
+                    element.clear()
+        parser.close()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column("content"):
+                found = elements(content.as_buffer().to_pybytes())
+                while some := list(islice(found, ROWS_AT_ONCE)):
+                    tag, values = zip(*some)
+                    yield pa.RecordBatch.from_arrays([pa.array(tag), pa.array(values, text)], ["tag", "x"])
+
+    fields = ", ".join(f"`{name}`: string" for name in names)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
+    rows = files.mapInArrow(run, f"tag string, x struct<{fields}>")
+    return rows.withColumn("x", F.col("x").withField("_corrupt_record", F.lit(None).cast("string")))
+
+
 def well_formed(nodes: DataFrame) -> DataFrame:
     """Parsed elements without the malformed ones; accepts raw fragments or ``read_xml_file`` rows."""
     parsed = nodes if "x" in nodes.columns else element_text(nodes)
