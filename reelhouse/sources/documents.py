@@ -33,8 +33,8 @@ MOVIE_DOCUMENT_SCHEMA = (
 PEOPLE_DOCUMENT_SCHEMA = "_id string, name string, dob date, has_dob boolean, pob string"
 AWARD_DOCUMENT_SCHEMA = f"_id string, year int, type string, movie {CREDIT}, person {CREDIT}"
 
-_MOVIE_READ = "_id string, name string, year int, rating string, runtime int, genre string, earnings_rank int, actors string, directors string"
-_AWARD_READ = "_id string, year int, type string, movie string, person string"
+_MOVIE_READ = "_id string, name string, year int, rating string, runtime int, genre string, earnings_rank int"
+_AWARD_READ = "_id string, year int, type string"
 
 
 def parsed_line(doc: Column) -> Column:
@@ -61,18 +61,17 @@ def text_at(value: Column, path: str) -> Column:
     return F.when(type_at(value, path) == "STRING", F.try_variant_get(value, path, "string"))
 
 
-def credit(raw: Column) -> Column:
-    """Raw JSON text of one object as ``struct<id,name>``; null for anything else."""
-    value = F.try_parse_json(raw)
+def credit(value: Column) -> Column:
+    """A variant that is one object as ``struct<id,name>``; null for anything else."""
     fields = F.struct(text_at(value, "$.id").alias("id"), text_at(value, "$.name").alias("name"))
-    return F.when(type_at(value, "$").startswith("OBJECT"), fields)
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), fields)
 
 
-def credit_list(raw: Column) -> Column:
-    """Raw JSON text of a credit list (array or single object) as ``array<struct<id,name>>``; never null."""
-    elements = F.when(raw.startswith("{"), F.array(raw)).otherwise(F.from_json(raw, "array<string>"))
-    credits = F.filter(F.transform(elements, credit), lambda element: element.isNotNull())
-    return F.coalesce(credits, F.array().cast(CREDITS))
+def credit_list(value: Column, path: str) -> Column:
+    """The credit list (array or single object) at ``path`` as ``array<struct<id,name>>``; never null."""
+    one = F.array(credit(F.try_variant_get(value, path, "variant")))
+    several = F.transform(F.try_variant_get(value, path, "array<variant>"), credit)
+    return F.coalesce(F.array_compact(F.coalesce(several, one)), F.array().cast(CREDITS))
 
 
 def iso_date(text: Column) -> Column:
@@ -112,8 +111,8 @@ def parse_movie_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
     return parsed.select(
         *_texts("_id", "name"), "p.year", *_texts("rating"), "p.runtime", *_texts("genre"), "p.earnings_rank",
         F.array_contains("_keys", "earnings_rank").alias("has_earnings_rank"),
-        credit_list(F.col("p.actors")).alias("actors"),
-        credit_list(F.col("p.directors")).alias("directors"),
+        credit_list(F.col("_v"), "$[0].actors").alias("actors"),
+        credit_list(F.col("_v"), "$[0].directors").alias("directors"),
     )
 
 
@@ -131,5 +130,5 @@ def parse_award_documents(lines: DataFrame, column: str = "doc") -> DataFrame:
     parsed = _parsed(lines, _AWARD_READ, column)
     return parsed.select(
         *_texts("_id"), "p.year", *_texts("type"),
-        credit(F.col("p.movie")).alias("movie"), credit(F.col("p.person")).alias("person"),
+        *[credit(F.try_variant_get("_v", f"$[0].{name}", "variant")).alias(name) for name in ("movie", "person")],
     )
