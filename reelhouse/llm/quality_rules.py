@@ -125,8 +125,11 @@ def further_rules(measure: dict[str, Column]) -> list[Rule]:
 
 
 def by_rejections_per_cost(rows: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` in the order that rejects most documents per second on the first ``sample_rows`` rows."""
-    sample = rows.limit(sample_rows)
+    """``rules`` in the order that rejects most documents per second on the first ``sample_rows`` rows.
+
+    The sample is taken once, and from no more partitions than it needs.
+    """
+    sample = rows.sparkSession.createDataFrame(rows.head(sample_rows), rows.schema)
 
     def timed(rejects: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -155,26 +158,29 @@ def keep_good_documents(docs: DataFrame, text: str = "text", sample_rows: int =
     name = free_name(docs, "words")
     split = with_once(docs, name, word_list(F.col(text)))
     rules = base_rules(F.col(name)) + further_rules(measures(F.col(text), F.col(name)))
-    return split.where(passes(by_rejections_per_cost(split, rules, sample_rows))).select(*docs.columns)
+    ordered = by_rejections_per_cost(split.select(text, name), rules, sample_rows)
+    return split.where(passes(ordered)).select(*docs.columns)
 
 
-def quality_measures(docs: DataFrame) -> DataFrame:
-    """The measures of each document, whether it fails the base rules, and whether it is kept.
+def quality_measures(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The reported measures of each document, whether it fails the base rules, and whether it is kept.
 
-    All measures are reported, so none is saved by the order of the rules.
+    The cascade of further rules uses the measures that are reported anyway, and
+    computes others only for documents that no earlier rule has rejected.
     """
     split = with_once(docs.select("doc_id", "text"), "words", word_list(F.col("text")))
     words = F.col("words")
-    found = measures(F.col("text"), words) | {"n_repeat_words": repeated_words(words)}
-    measured = with_once(split, "m", F.struct(*(value.alias(name) for name, value in found.items())))
-    rules = further_rules({name: F.col(f"m.{name}") for name in found})
+    every = measures(F.col("text"), words) | {"n_repeat_words": repeated_words(words)}
+    reported = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    measured = with_once(split, "m", F.struct(*(every[name].alias(name) for name in reported)))
+    rules = further_rules(every | {name: F.col(f"m.{name}") for name in reported})
+    ordered = by_rejections_per_cost(measured.select("text", "words", "m"), rules, sample_rows)
     failed = (F.col("m.n_words") < 50) | (F.col("m.n_repeat_words") * 100 > F.col("m.n_words") * 50)
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return measured.select(
         "doc_id",
-        *(F.col(f"m.{name}").cast("bigint").alias(name) for name in counts),
+        *(F.col(f"m.{name}").cast("bigint").alias(name) for name in reported),
         failed.alias("base_failed"),
-        (~failed & passes(rules)).alias("kept"),
+        (~failed & passes(ordered)).alias("kept"),
     )
 
 

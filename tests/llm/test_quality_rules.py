@@ -43,6 +43,12 @@ def test_measures_equal_plain_python(spark):
         assert not (rows[i][5] and rows[i][6])
 
 
+def test_kept_is_the_verdict_of_all_rules(spark):
+    docs = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string").repartition(4)
+    kept = {row.doc_id for row in quality_measures(docs, sample_rows=20).collect() if row.kept}
+    assert kept == {row.doc_id for row in keep_good_documents(docs, sample_rows=20).collect()} and kept
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_order_of_rules_changes_nothing(spark, seed):
     docs = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string")
