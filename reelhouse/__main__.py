@@ -3,11 +3,14 @@
     python -m reelhouse list
     python -m reelhouse run sql_frequent_winners /data/movies --show 20
     python -m reelhouse run users_per_domain /data/movies --out /data/results/domains
+    python -m reelhouse lines users_per_domain /data/users.txt /data/results/domains-text
     python -m reelhouse insert /data/stored_rows /data/requests --work /data/insert-runs/2026-01-05
 
 ``run`` starts a session from the environment (``spark-submit`` settings apply;
 without a master it runs locally), runs the job, and either shows the first
 rows or writes the result as Parquet to ``--out`` (which must not exist).
+``lines`` runs an analysis of user record lines on the caller's own text files
+and writes tab-separated text to a new folder.
 ``insert`` appends a Parquet batch of ``(seq, vals)`` requests to the keyed
 Parquet table (id, code CHAR(3), label VARCHAR(10), score), never overwriting
 a key; decisions are staged and rejects quarantined under ``--work``, and a
@@ -25,12 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    from reelhouse.plans import catalog, costars, documents, keyed, relational, users, xml_queries
+    from reelhouse.plans import catalog, costars, documents, keyed, relational, user_profiles, users, xml_database, xml_queries
     from reelhouse.streaming import counts, inserts
 
     table: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     prefixed = {relational: "sql_", documents: "doc_", xml_queries: "xml_"}
-    for module in (relational, documents, xml_queries, users, keyed, catalog, costars, counts, inserts):
+    for module in (relational, documents, xml_queries, xml_database, users, user_profiles, keyed, catalog, costars, counts, inserts):
         for name in dir(module):
             if name.endswith("_job") and not name.startswith("_") and callable(getattr(module, name)):
                 base = name[: -len("_job")]
@@ -40,6 +43,32 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(table.items()))
 
 
+def line_jobs() -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """Analyses that read raw user record lines from text files."""
+    from reelhouse.plans import users
+
+    return {
+        "users_per_domain": users.users_per_domain,
+        "users_avg_age_by_domain": users.avg_age_by_domain,
+        "users_youngest_domain": lambda lines: users.youngest_domain(users.avg_age_by_domain(lines)),
+        "users_per_group": users.users_per_group,
+        "users_largest_group": lambda lines: users.largest_group(users.users_per_group(lines)),
+        "users_most_groups": users.most_groups,
+    }
+
+
+def run_lines(job: str, source: str, target: str) -> None:
+    from reelhouse.plans.user_profiles import profile_groups
+    from reelhouse.sources.text import read_lines, write_fields_text
+
+    spark = SparkSession.builder.appName(f"reelhouse-{job}").getOrCreate()
+    lines = read_lines(spark, source, fmt="text")
+    if job == "group_profiles":
+        profile_groups(lines, target)
+    else:
+        write_fields_text(line_jobs()[job](lines), target)
+
+
 def describe(fn: Callable) -> str:
     """First docstring line of a job, or of the query function it runs."""
     doc = fn.__doc__
@@ -60,6 +89,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding <table>.parquet files")
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
+    text = sub.add_parser("lines", help="analyse text files of raw user record lines")
+    text.add_argument("job", choices=[*line_jobs(), "group_profiles"])
+    text.add_argument("source", help="text files, one record a line")
+    text.add_argument("target", help="new folder for the tab-separated result; group_profiles also puts its tables there")
     ins = sub.add_parser("insert", help="append insert requests to a keyed Parquet table")
     ins.add_argument("table", help="the keyed Parquet table to append to")
     ins.add_argument("batch", help="Parquet requests with seq and vals columns")
@@ -68,6 +101,10 @@ def main(argv: list[str] | None = None) -> int:
     ins.add_argument("--key", help="the key column of --columns; without it every valid row is appended")
     args = parser.parse_args(argv)
 
+    if args.command == "lines":
+        run_lines(args.job, args.source, args.target)
+        return 0
+
     if args.command == "insert":
         from reelhouse.operators.table_writes import STORED_ROWS_SPEC, TableSpec, insert_unique
 

@@ -40,3 +40,14 @@ def test_insert_command_with_another_layout(spark, scratch, capsys):
     assert main(["insert", table, f"{scratch}/batch", "--work", f"{scratch}/work", *layout]) == 0
     assert "requests 2, accepted 1, rejected 1" in capsys.readouterr().out
     assert sorted(map(tuple, spark.read.parquet(table).collect())) == [("P1", 30), ("P2", 41)]
+
+
+def test_lines_reads_and_writes_the_callers_text(spark, scratch):
+    with open(f"{scratch}/lines.txt", "w") as file:
+        file.write("1,A,B,2000,a@x.y,g1\n2,A,B,1990,b@x.y,g1,g2\n3,A,B,1980,c@z,g2\n")
+    assert main(["lines", "users_per_domain", f"{scratch}/lines.txt", f"{scratch}/domains"]) == 0
+    assert sorted(row.value for row in spark.read.text(f"{scratch}/domains").collect()) == ["x.y\t2", "z\t1"]
+    assert main(["lines", "users_youngest_domain", f"{scratch}/lines.txt", f"{scratch}/youngest"]) == 0
+    assert [row.value for row in spark.read.text(f"{scratch}/youngest").collect()] == ["x.y\t29.0"]
+    assert main(["lines", "group_profiles", f"{scratch}/lines.txt", f"{scratch}/groups"]) == 0
+    assert spark.read.text(f"{scratch}/groups/text").count() == 2

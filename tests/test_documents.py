@@ -130,3 +130,15 @@ def test_only_values_of_their_type_in_whole_objects(spark):
     award = spark.createDataFrame([('{"_id":"1","year":2000,"type":"T","movie":{"id":"M1","name":"N"},"person":"x"}',)], "doc string")
     row = parse_award_documents(award).first()
     assert (row.year, row.type, tuple(row.movie), row.person) == (2000, "T", ("M1", "N"), None)
+
+
+@pytest.mark.parametrize("line, count", [('{"_id":"x"}', 1), (' {"_id":"x"} ', 1), ('{"_id":"x"}]', 0), ('{"_id":"x"},7]', 0), ('{"_id":"x"}],{}', 0), ('{},{}', 0)])
+def test_only_a_whole_object_is_a_document(spark, line, count):
+    lines = spark.createDataFrame([(line,)], "doc string")
+    assert parse_people_documents(lines).count() == count and not_documents(lines).count() == 1 - count
+
+
+def test_a_dot_matches_a_line_break(spark):
+    lines = spark.createDataFrame([('{"name":"A\\nB","pob":"x\\ny"}',)], "doc string")
+    people = parse_people_documents(lines)
+    assert D.people_by_name(people, "A.B").count() == 1 and D.youngest_born_in(people, "^x.y$").count() == 1
