@@ -86,3 +86,44 @@ def test_update_never_overwrites_source(spark, scratch):
     with pytest.raises(ValueError):
         R.write_new_version(spark, out, f"file:{src}/inner", sources=[src])
     assert spark.read.parquet(src).where(F.col("pob") == "P").count() == 0
+
+
+@pytest.fixture
+def small(spark):
+    """Made-up tables: namesakes, repeated credits and awards, missing values and unknown ids."""
+    day = dt.date
+    return {
+        "person": spark.createDataFrame(
+            [
+                ("P1", "Ann", day(1950, 1, 1), "Port, VALDORIA"), ("P12", "Ann", day(1990, 5, 5), "Port, Valdoria "),
+                ("P3", "Bo", day(1950, 1, 1), "X, Valdoria"), ("P4", "ann", None, None),
+            ],
+            "id string, name string, dob date, pob string",
+        ),
+        "movie": spark.createDataFrame([("M1", "One", 100), ("M2", "Two", 50), ("M3", "One", None)], "id string, name string, runtime int"),
+        "actor": spark.createDataFrame(
+            [("P1", "M1"), ("P1", "M1"), ("P12", "M2"), ("P12", "M3"), ("P3", "M2"), ("P4", "M1"), ("P1", "none")], "actor_id string, movie_id string"
+        ),
+        "oscar": spark.createDataFrame(
+            [("M1", "P1", "A"), ("M1", "P1", "A"), ("M2", "P3", "A"), ("M3", "P12", "A"), ("M3", None, "B"), ("none", "P9", "C")],
+            "movie_id string, person_id string, type string",
+        ),
+    }
+
+
+def test_filmography_lists_each_credit_of_all_namesakes(small):
+    found = R.filmography(small["person"], small["actor"], small["movie"], "Ann")
+    assert_same_bag(rows_of(found), [("One",), ("One",), ("Two",), ("One",)])
+
+
+def test_winners_born_in_a_place_count_once(small):
+    assert rows_of(R.winners_born_in(small["person"], small["oscar"])) == [(2,)]
+
+
+def test_runtime_by_award_counts_a_movie_for_each_award(small):
+    assert_same_bag(rows_of(R.runtime_by_award(small["oscar"], small["movie"])), [("A", 250 / 3), ("B", None)])
+
+
+def test_oldest_and_youngest_keep_ties(small):
+    day = dt.date
+    assert_same_bag(rows_of(R.oldest_youngest(small["person"])), [("Ann", day(1950, 1, 1)), ("Bo", day(1950, 1, 1)), ("Ann", day(1990, 5, 5))])
