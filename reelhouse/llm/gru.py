@@ -96,13 +96,22 @@ class ByteTagger:
             grads |= {f"x{way}": by_byte, f"h{way}": by_state}
         return float(-np.log(picked + 1e-9).mean()), grads
 
-    def train(self, windows: np.ndarray, labels: np.ndarray, steps: int, batch: int = 256, rate: float = 0.02, seed: int = 0) -> float:
-        """Fits the parameters with Adam on random batches of ``windows`` (windows, positions); returns the last loss."""
+    def train(
+        self, windows: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int, batch: int = 256, rate: float = 0.02, seed: int = 0
+    ) -> float:
+        """Fits the parameters with Adam on random batches; returns the last loss.
+
+        ``windows`` (windows, positions) holds those of each text in a row, ``counts`` and
+        ``labels`` belong to the texts.  A batch draws texts, and a window anywhere in
+        each, so that a long text counts as much as a short one.
+        """
         rng, loss = np.random.default_rng(seed), 0.0
+        first_window = np.cumsum(counts) - counts
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         for step in range(1, steps + 1):
-            rows = rng.integers(len(windows), size=min(batch, len(windows)))
-            loss, grads = self.gradients(np.ascontiguousarray(windows[rows].T), labels[rows])
+            drawn = rng.integers(len(counts), size=batch)
+            places = first_window[drawn] + rng.integers(counts[drawn])
+            loss, grads = self.gradients(np.ascontiguousarray(windows[places].T), labels[drawn])
             pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
             for k, g in grads.items():
                 first[k] += 0.1 * (g - first[k])

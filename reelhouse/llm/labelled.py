@@ -1,8 +1,8 @@
-"""Bounded samples of labelled documents to fit classifiers on."""
+"""Bounded samples of labelled rows to fit classifiers on."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import written
@@ -15,19 +15,25 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % FOLDS == 0
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """``(doc_id, label, text)`` for up to ``per_label`` training documents of each label.
+def spread(doc_id: Column) -> Column:
+    """A number below 2**32 for each id, evenly spread."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(1 << 32))
 
-    ``labels`` has ``doc_id`` and ``label``.  The sample takes the smallest hashes of
-    the ids, so it is the same for any partitioning.  Its ids are few enough to
-    broadcast: ``per_label`` for each distinct label.
+
+def first_of_each_label(rows: DataFrame, per_label: int) -> DataFrame:
+    """Up to ``per_label`` rows of each label, those with the smallest hashes of their ids."""
+    order = Window.partitionBy("label").orderBy(spread(F.col("doc_id")), "doc_id")
+    return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
+
+
+def training_sample(rows: DataFrame, per_label: int) -> DataFrame:
+    """Up to ``per_label`` rows of each label in ``rows``, which has ``doc_id``, ``label`` and any other columns.
+
+    Rows without a label or an id, and those held out, are not taken.  The labels are
+    counted first, so that each task passes on only the rows whose hash is small enough
+    for their label's share: about twice the sample in all, however many tasks there are.
     """
-    known = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    values = sorted(row.label for row in known.select("label").distinct().collect())
-    chosen = None
-    for value in values:
-        some = known.where(F.col("label") == F.lit(value)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-        chosen = some if chosen is None else chosen.unionByName(some)
-    chosen = known.limit(0) if chosen is None else chosen
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    return written(texts.join(F.broadcast(chosen.distinct()), "doc_id"), "training-sample")
+    known = rows.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    counts = written(known.groupBy("label").agg(F.count("*").alias("label_rows")), "training-labels")
+    small = spread(F.col("doc_id")) * F.col("label_rows").cast("double") < F.lit(float((2 * per_label + 100) << 32))
+    return first_of_each_label(known.join(counts, "label").where(small).select(*rows.columns), per_label)

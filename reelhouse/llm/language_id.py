@@ -2,8 +2,8 @@
 
 The network labels every byte of a text, reading windows of ``WINDOW`` bytes in
 both directions, and a document's probabilities are the mean over all its bytes.
-It is trained on the driver from a bounded sample, ``per_label`` documents of each
-language with ``WINDOWS_PER_TEXT`` windows each; every fifth document is held out.
+It is trained on the driver from the whole texts of a bounded sample, ``per_label``
+documents of each language; every fifth document is held out.
 Languages, sources and ids are never inputs of a prediction.
 
 A null text, or one without a letter, is undetermined, ``und``, with score 0, and so
@@ -16,13 +16,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import add_columns, read_corpus, texts
+from reelhouse.llm.batches import add_columns, read_corpus, texts, written
 from reelhouse.llm.gru import ByteTagger
 from reelhouse.llm.labelled import held_out, training_sample
 
 WINDOW = 64
 PER_LABEL = 800
-WINDOWS_PER_TEXT = 6
 STEPS = 150
 GROUP = 1024
 
@@ -48,16 +47,14 @@ def text_probabilities(tagger: ByteTagger, values: list[bytes]) -> np.ndarray:
 
 def fit_languages(docs: DataFrame, per_label: int = PER_LABEL, steps: int = STEPS) -> tuple[list[str], ByteTagger]:
     """The languages of the training documents and a network that tells them apart."""
-    sample = training_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_label)
-    span = WINDOW * WINDOWS_PER_TEXT
-    start = F.greatest(F.lit(1), F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - span, F.lit(1))).cast("int"))
-    rows = sample.select("label", F.substring("text", start, F.lit(span)).alias("text")).orderBy("doc_id", "label", "text").collect()
+    labelled = docs.select("doc_id", F.col("lang").alias("label"), "text").where(F.length("text") > 0)
+    sample = written(training_sample(labelled, per_label), "training-sample")
+    rows = sample.orderBy("doc_id", "label", "text").collect()
     languages = sorted({row.label for row in rows})
-    windows, counts = cut_windows([row.text.lower().encode() for row in rows])
-    labels = np.repeat([languages.index(row.label) for row in rows], counts).astype(int)
     tagger = ByteTagger(len(languages))
-    if len(windows):
-        tagger.train(windows, labels, steps)
+    if rows:
+        windows, counts = cut_windows([row.text.lower().encode() for row in rows])
+        tagger.train(windows, counts, np.array([languages.index(row.label) for row in rows]), steps)
     return languages, tagger
 
 

@@ -6,10 +6,9 @@ helps throughout a long text.  The difference of the two sizes relative to their
 sum says which examples the text resembles.  A logistic regression over this
 difference, the rate of compression and the length turns it into a probability.
 
-The dictionaries and the regression are fitted on a bounded sample of labelled
-documents, ``per_label`` of each label, of which the dictionaries see the first
-``sample_chars`` characters each.  Every fifth document is held out.  Scoring
-reads every whole text and nothing else.
+The dictionaries and the regression are fitted on the whole texts of a bounded
+sample of labelled documents, ``per_label`` of each label.  Every fifth document is
+held out.  Scoring reads every whole text and nothing else.
 
 Null texts are empty.  Without labelled texts every score is one half.
 """
@@ -20,29 +19,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import add_columns, read_corpus, texts
-from reelhouse.llm.labelled import held_out, training_sample
+from reelhouse.llm.batches import add_columns, read_corpus, texts, written
+from reelhouse.llm.labelled import first_of_each_label, held_out, training_sample
 
 PER_LABEL = 3000
-SAMPLE_CHARS = 8192
-SAMPLE_PIECES = 8
 DICTIONARY_BYTES = 1 << 16
 PIECE_BYTES = 2048
 LEVEL = 3
 THRESHOLD = 0.3
 
 
-def spread_sample(text: Column) -> Column:
-    """``text``, or ``SAMPLE_CHARS`` characters of a longer one, in pieces spread evenly from its start to its end."""
-    size = SAMPLE_CHARS // SAMPLE_PIECES
-    step = (F.length(text) - size) / (SAMPLE_PIECES - 1)
-    pieces = [F.substring(text, F.floor(step * i).cast("int") + 1, F.lit(size)) for i in range(SAMPLE_PIECES)]
-    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(F.concat(*pieces))
-
-
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A dictionary of at most ``DICTIONARY_BYTES``; few samples are used as they are."""
     try:
@@ -97,8 +86,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL)
     labels, so that scores are probabilities.
     """
     marked = labels.select("doc_id", F.col("quality").alias("label"))
-    sample = training_sample(docs, marked, per_label).withColumn("half", F.xxhash64("doc_id", F.lit("half")) % 2 == 0)
-    rows = sample.where("half").select("label", spread_sample(F.col("text")).alias("text")).collect()
+    chosen = written(training_sample(marked, per_label).distinct(), "training-ids")
+    found = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(chosen, "doc_id")
+    sample = written(first_of_each_label(found, per_label), "training-sample")
+    sample = sample.withColumn("half", F.xxhash64("doc_id", F.lit("half")) % 2 == 0)
+    rows = sample.where("half").select("label", "text").collect()
     dictionaries = tuple(train_dictionary([r.text.encode() for r in rows if r.label == label]) for label in (1, 0))
 
     def start():

@@ -8,8 +8,9 @@ import zlib
 import numpy as np
 
 from reelhouse.llm.gru import ByteTagger
-from reelhouse.llm.language_id import predict_languages
-from reelhouse.llm.quality_classifier import SAMPLE_CHARS, quality_scores, spread_sample
+from reelhouse.llm.language_id import fit_languages, predict_languages, with_language
+from reelhouse.llm.labelled import training_sample
+from reelhouse.llm.quality_classifier import quality_scores
 
 
 def prose(rng: random.Random, letters: str, words: int) -> str:
@@ -59,10 +60,33 @@ def test_quality(spark):
     assert {row.score for row in quality_scores(docs.limit(5), labels.limit(0)).collect()} == {0.5}
 
 
-def test_long_texts_are_sampled_to_their_end(spark):
-    long = "".join(chr(0x4E00 + i) for i in range(20_000))
-    texts = spark.createDataFrame([(0, long), (1, long[:SAMPLE_CHARS]), (2, "é")], "id int, text string")
-    found = {row.id: row.sample for row in texts.select("id", spread_sample(texts.text).alias("sample")).collect()}
-    assert found[1] == long[:SAMPLE_CHARS] and found[2] == "é"
-    assert len(set(found[0])) == SAMPLE_CHARS and found[0][0] == long[0] and found[0][-1] == long[-1]
-    assert max(ord(b) - ord(a) for a, b in zip(found[0], found[0][1:])) < 2000
+def test_quality_is_learnt_from_whole_texts(spark):
+    """Made-up texts that differ only behind 12,000 characters alike in all of them."""
+    rng = random.Random(3)
+    start = prose(rng, "aeiothsnr", 2200)
+    assert len(start) > 12_000
+    ends = ["".join(rng.choices("bcdfgjk", k=40)) for _ in range(20)], ["".join(rng.choices("lmpquvw", k=40)) for _ in range(20)]
+    rows = [(i, f"{start} {' '.join(rng.choices(ends[i % 2], k=60))}", i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = {row.doc_id: row for row in quality_scores(docs.select("doc_id", "text"), docs).collect()}
+    assert np.mean([found[i].predicted == q for i, _, q in rows if found[i].held_out]) > 0.95
+
+
+def test_training_sample(spark):
+    rows = [(i, "common") for i in range(4000)] + [(i, "rare") for i in range(5000, 5020)] + [(6001, None), (None, "rare")]
+    rows += [(7001, "repeated")] * 3000
+    labelled = spark.createDataFrame(rows, "doc_id long, label string").repartition(7)
+    found = [tuple(row) for row in training_sample(labelled, 50).collect()]
+    assert set(found) <= set(rows) and not any(zlib.crc32(str(i).encode()) % 5 == 0 for i, _ in found)
+    taken = {label: sum(1 for _, other in found if other == label) for label in ("common", "rare", "repeated")}
+    rare = sum(zlib.crc32(str(i).encode()) % 5 > 0 for i in range(5000, 5020))
+    assert taken["common"] == 50 and taken["rare"] == rare and taken["repeated"] <= 50
+    assert sorted(found) == sorted(tuple(row) for row in training_sample(labelled.coalesce(1), 50).collect())
+
+
+def test_language_comes_from_the_row_of_its_text(spark):
+    """Made-up rows that repeat one id under two languages and without one."""
+    rows = [(1, "aaaa", "xx"), (1, "zzzz", None), (1, "bbbb", "yy")] * 30
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = with_language(docs, *fit_languages(docs)).where("lang IS NOT NULL").collect()
+    assert len(found) == 60 and all(row.lang_pred == row.lang for row in found)
