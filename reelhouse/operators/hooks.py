@@ -12,6 +12,13 @@ same type.  The combiner first runs inside every input partition (as a Hadoop
 combiner would), so a hot key reaches the reducer with a few values per
 partition, whatever its share of the data.
 
+``reduce_values`` hands the reducer an iterator instead, in ascending order, and
+takes any number of rows from it.  Values are read as the reducer asks for them, so
+a group may be far larger than a worker's memory.
+
+``register_flat_map`` gives a mapper a name in SQL, where it can be called as a
+table function beside the columns of its input.
+
 Use these only for logic that built-in expressions cannot state; the
 analyses in ``reelhouse.plans`` are written with built-in expressions.
 """
@@ -19,16 +26,23 @@ analyses in ``reelhouse.plans`` are written with built-in expressions.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 # A partition's combined values are passed on when they belong to so many keys, which bounds its memory.
 HELD_KEYS = 100_000
 
+# Rows of a reducer that are passed on together.
+OUTPUT_ROWS = 10_000
+
 
 def _schema(spec: StructType | str, df: DataFrame) -> StructType:
     if isinstance(spec, StructType):
@@ -50,6 +64,20 @@ def flat_map(df: DataFrame, fn: Callable[[object], Iterable[tuple]], schema: Str
     return df.select(column).mapInPandas(run, out_schema)
 
 
+def register_flat_map(spark: SparkSession, name: str, fn: Callable[..., Iterable[tuple]], schema: StructType | str) -> None:
+    """Register ``fn(*arguments) -> iterable of tuples`` as the table function ``name``.
+
+    In SQL it stands beside other columns as ``FROM t, LATERAL name(t.column)``.
+    Spark leaves out rows for which it gives nothing, also in a left join.
+    """
+
+    class Mapper:
+        def eval(self, *arguments):
+            yield from fn(*arguments)
+
+    spark.udtf.register(name, F.udtf(Mapper, returnType=schema))
+
+
 def _combine_partition(key: str, value: str, combiner: Callable[[object, list], object]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         partial: dict = {}
@@ -116,3 +144,30 @@ def group_reduce(
             yield pd.DataFrame.from_records(reduce_groups(pd.concat(held, ignore_index=True)), columns=names)
 
     return grouped.mapInPandas(run, out_schema)
+
+
+def reduce_values(
+    pairs: DataFrame,
+    reducer: Callable[[object, Iterator], Iterable[tuple]],
+    schema: StructType | str,
+    key: str = "key",
+    value: str = "value",
+) -> DataFrame:
+    """The rows that ``reducer(key, values)`` gives for each key, where ``values`` is an iterator.
+
+    Values arrive in ascending order, nulls first; null is a key like any other.  Spark
+    sorts each partition, on disk where it must, and one Python stream reads it, so
+    neither a group nor a reducer's rows are ever held as a whole.  The reducer may stop
+    reading early.  One task still reads all of a key's values: combine them with
+    built-in aggregates first where the reducer allows it.
+    """
+    out_schema = _schema(schema, pairs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow = to_arrow_schema(out_schema)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        produced = (tuple(row) for k, group in groupby(rows, itemgetter(0)) for row in reducer(k, map(itemgetter(1), group)))
+        while some := list(islice(produced, OUTPUT_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), arrow)], schema=arrow)
+
+    return pairs.select(key, value).repartition(F.col(key)).sortWithinPartitions(key, value).mapInArrow(run, out_schema)
