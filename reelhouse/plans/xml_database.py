@@ -4,6 +4,7 @@
   oscar tables;
 * ``build_xml_database`` writes the tables as XML files whose elements are linked by
   id lists, the form that the queries in ``xml_queries`` read;
+* ``apply_xml_export`` renews the movie table from an export;
 * ``reconcile_xml_export`` names the movies and people in which an export and the
   tables differ, and the fields that do.
 """
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import whitespace_tokens
 from reelhouse.operators.joins import explode_id_list
+from reelhouse.operators.table_writes import write_new_version
 from reelhouse.session import new_run_folder
 from reelhouse.sources.documents import iso_date
 from reelhouse.sources.tables import read_tables
-from reelhouse.sources.xml import read_xml_elements, typed_elements, well_formed
+from reelhouse.sources.xml import element_text, read_xml_elements, typed_elements, well_formed
 
 # ---------------------------------------------------------------------------
 # Loading
@@ -103,6 +105,65 @@ def build_xml_database_job(spark: SparkSession, folder: str) -> DataFrame:
     return build_xml_database(*tables, new_run_folder(spark, "build_xml_database"))
 
 
+# ---------------------------------------------------------------------------
+# Updating
+
+
+def checked_movies(nodes: DataFrame) -> DataFrame:
+    """The fields of each movie element as text, its fragment, and ``reason``: why it cannot be used, or null.
+
+    An empty child counts as absent.  No element of a shared id is used, since none
+    of them is known to be the right one.
+    """
+    parsed = element_text(nodes.where(F.col("tag") == "movie"))
+    names = ["name", "year", "rating", "runtime", "earnings_rank"]
+    elements = parsed.select(
+        F.col("x._id").alias("id"), *[F.nullif(F.col(f"x.{name}"), F.lit("")).alias(name) for name in names],
+        F.col("x._corrupt_record").isNotNull().alias("corrupt"), "fragment",
+    )
+    shared = elements.where("NOT corrupt AND id IS NOT NULL").groupBy("id").count().where("count > 1")
+    unreadable = [F.col(name).isNotNull() & ~whole_number(F.col(name)) for name in ("year", "runtime", "earnings_rank")]
+    reason = (
+        F.when(F.col("corrupt"), "not_well_formed")
+        .when(F.col("id").isNull(), "no_id")
+        .when(F.col("count").isNotNull(), "shared_id")
+        .when(F.col("name").isNull(), "no_name")
+        .when(F.col("year").isNull(), "no_year")
+        .when(unreadable[0] | unreadable[1] | unreadable[2], "bad_number")
+    )
+    return elements.join(shared, "id", "left").select("id", *names, "fragment", reason.alias("reason"))
+
+
+def whole_number(text: Column) -> Column:
+    """Whether a text is digits that fit an int."""
+    return text.rlike(r"^[0-9]+\z") & text.try_cast("int").isNotNull()
+
+
+def apply_xml_export(nodes: DataFrame, movie: DataFrame, target: str) -> DataFrame:
+    """``movie`` with the export's movies added or renewed, written to ``target``/movie.parquet and read from there.
+
+    Movies that the export does not hold stay as they are, and so does every
+    ``genre``, which exports lack.  Unusable elements change nothing; they are
+    written to ``target``/rejected with the reason.  ``target`` is a new folder, so
+    the table being read is never written to, and a failed run leaves it whole.
+    """
+    spark, root = movie.sparkSession, target.rstrip("/")
+    checked = checked_movies(nodes)
+    checked.write.mode("errorifexists").parquet(f"{root}/_elements")
+    checked = spark.read.schema(checked.schema).parquet(f"{root}/_elements")
+    checked.where("reason IS NOT NULL").select("id", "reason", "fragment").write.mode("errorifexists").parquet(f"{root}/rejected")
+    m, e = movie.alias("m"), checked.where("reason IS NULL").alias("e")
+    renewed = F.col("e.id").isNotNull()
+    updated = m.join(e, F.col("m.id") == F.col("e.id"), "full_outer").select(
+        *[
+            F.col("m.genre") if field.name == "genre"
+            else F.when(renewed, F.col(f"e.{field.name}").cast(field.dataType)).otherwise(F.col(f"m.{field.name}")).alias(field.name)
+            for field in movie.schema
+        ]
+    )
+    return write_new_version(spark, updated, f"{root}/movie.parquet")
+
+
 # ---------------------------------------------------------------------------
 # Comparing
 
