@@ -3,8 +3,8 @@
 Only credits whose movie exists count, and repeated credit rows count once.
 Traversals run on the (actor, movie) membership table without building
 actor-to-actor edges; see ``reelhouse.operators.graph``.  Frequent pairs are
-found by prefix filtering (``reelhouse.operators.overlap``), which never pairs
-up the whole cast of a movie.  ``FREQUENT_COSTAR_PAIRS_SQL`` is the plain
+counted by ``reelhouse.operators.overlap``, which pairs up the casts of movies
+but avoids it for very large ones.  ``FREQUENT_COSTAR_PAIRS_SQL`` is the plain
 self-join statement of the same result, used as the test oracle.
 """
 

@@ -6,6 +6,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from reelhouse.operators.overlap import pairs_sharing_at_least, prefix_counts
 from reelhouse.plans import catalog as C
 from reelhouse.plans import costars as G
 from tests.conftest import assert_same_bag, duck_rows, rows_of
@@ -118,6 +119,28 @@ def test_frequent_pairs_brute_force_with_a_hot_movie(spark, k):
     assert_same_bag(rows_of(G.frequent_costar_pairs(actor, movie, k)), want)
 
 
+@pytest.mark.parametrize("common", [2, 6, 12, 100])
+@pytest.mark.parametrize("k", [1, 2, 3, 4])
+def test_shared_groups_whatever_counts_as_common(spark, k, common):
+    import itertools
+    import random
+
+    rng = random.Random(100 * k + common)
+    groups = {n: {f"g{min(rng.randrange(14), rng.randrange(14))}" for _ in range(rng.randrange(9))} for n in range(40)}
+    members = spark.createDataFrame([(n, g) for n, some in groups.items() for g in some], "n int, g string")
+    want = [(a, b, len(groups[a] & groups[b])) for a, b in itertools.combinations(groups, 2)]
+    got = rows_of(pairs_sharing_at_least(members, "n", "g", k, common))
+    assert sorted(got) == [row for row in want if row[2] >= k]
+
+
+def test_pairs_that_meet_too_seldom_are_not_looked_up(spark):
+    # 30 actors in one movie, and each in two of their own.
+    prefix = [(f"a{i}", "all", 0) for i in range(30)] + [(f"a{i}", f"m{i}-{j}", 0) for i in range(30) for j in range(2)]
+    prefix += [("b", f"m1-{j}", 0) for j in range(2)] + [("b", "all", 0)]
+    counts = prefix_counts(spark.createDataFrame(prefix, "n string, g string, tail int"), 3, 2)
+    assert rows_of(counts) == [("a1", "b", 3, 0)]
+
+
 def test_components_on_a_long_chain(spark):
     n = 64
     rows = [(f"a{i:03d}", f"m{i}") for i in range(n)] + [(f"a{i + 1:03d}", f"m{i}") for i in range(n - 1)]
