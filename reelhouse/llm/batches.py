@@ -59,6 +59,8 @@ def add_columns(df: DataFrame, text: str, ddl: str, start: Callable[[], Callable
                 old = [part.column(field.name) for field in kept]
                 made = [pa.array(values, arrow.field(name).type) for name, values in zip(new.names, compute(part))]
                 yield pa.RecordBatch.from_arrays(old + made, names=schema.names)
+        # Workers outlive their tasks; an idle one would keep what Arrow holds ready.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -210,14 +210,17 @@ class WordCoder:
 
     def code(self, values: list[str]) -> list[bytes]:
         """The ids of each text."""
-        chunks = [CHUNK.findall(value) for value in values]
-        met = set().union(*chunks)
+        # The texts are split twice: holding their chunks meanwhile takes many times the texts' size.
+        met: set[str] = set()
+        for value in values:
+            met.update(CHUNK.findall(value))
         if len(self.ids) > MEMORY_WORDS:
             self.ids = {chunk: self.ids[chunk] for chunk in met.intersection(self.ids)}
-        new = met.difference(self.ids)
-        if new:
-            self.learn(new)
-        coded = [b"".join(map(self.ids.__getitem__, some)) for some in chunks]
+        new = list(met.difference(self.ids))
+        del met
+        for i in range(0, len(new), MERGED_AT_ONCE):
+            self.learn(set(new[i : i + MERGED_AT_ONCE]))
+        coded = [b"".join(map(self.ids.__getitem__, CHUNK.findall(value))) for value in values]
         for chunk in new:
             if len(chunk) > LONG_WORD:
                 del self.ids[chunk]

@@ -42,6 +42,8 @@ from reelhouse.llm.suffixes import repeated_starts
 LENGTH = 200
 GRAM = 64
 BLOCK_BYTES = 1 << 20
+# Text cut into pieces at once; the hashes at hand take about forty times as much memory.
+CUT_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240)
 _BYTE_HASH = _random.integers(1 << 32, size=256, dtype=np.uint32)
@@ -94,7 +96,7 @@ def piece_table(numbered: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", CUT_BYTES):
                 number, start, windows, name, content = cut_pieces(texts(part, "text"), length)
                 row = part.column("row").to_numpy()[number]
                 yield pa.RecordBatch.from_pydict(

@@ -50,6 +50,17 @@ def test_codes_equal_the_library(vocabulary, reference):
     assert decode(coder.database, coded) == [text.encode() for text in texts]
 
 
+def test_new_words_are_learned_in_small_groups(vocabulary, monkeypatch):
+    texts = made_up_texts()[:60]
+    expected = WordCoder(vocabulary).code(texts)
+    groups = []
+    learn = WordCoder.learn
+    monkeypatch.setattr("reelhouse.llm.byte_bpe.MERGED_AT_ONCE", 50)
+    monkeypatch.setattr(WordCoder, "learn", lambda coder, chunks: groups.append(len(chunks)) or learn(coder, chunks))
+    assert WordCoder(vocabulary).code(texts) == expected
+    assert len(groups) > 1 and max(groups) <= 50
+
+
 @pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ACGT", "aé漢", "a"])
 def test_long_words_equal_the_library(vocabulary, reference, letters):
     rng = random.Random(8)
